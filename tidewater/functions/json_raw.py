@@ -13,6 +13,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Ship this module's code with the UDFs, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -114,13 +115,13 @@ def data_field_texts(body: str) -> list[list[dict[str, str | None]]] | None:
     ]
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def json_array_elements(texts: pd.Series) -> pd.Series:
     """Element texts of JSON array bodies; NULL for anything that is not a valid array."""
     return texts.map(array_element_texts)
 
 
-@F.pandas_udf("array<array<struct<key:string,value:string>>>")
+@F.pandas_udf(ArrayType(ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))))
 def document_records_as_written(bodies: pd.Series) -> pd.Series:
     """Records of Bronze documents as key/value text pairs; an invalid body raises."""
     return bodies.map(lambda b: None if b is None else data_field_texts(b))

@@ -188,14 +188,20 @@ def release(built: dict[str, object]) -> None:
         built[name].unpersist()
 
 
-SILVER_COIN_ORDER = [
-    F.col("first_seq").asc_nulls_last(),
-    F.col("first_timestamp").asc(),
-    F.col("id").asc(),
-    F.col("symbol").asc(),
-    F.col("name").asc(),
-]
-SILVER_TIME_ORDER = [F.col("first_seq").asc_nulls_last(), F.col("timestamp").asc()]
+def silver_coin_order() -> list[Column]:
+    """Coin members by least seq (NULL last), least timestamp, then identity."""
+    return [
+        F.col("first_seq").asc_nulls_last(),
+        F.col("first_timestamp").asc(),
+        F.col("id").asc(),
+        F.col("symbol").asc(),
+        F.col("name").asc(),
+    ]
+
+
+def silver_time_order() -> list[Column]:
+    """Time members by least seq (NULL last), then timestamp."""
+    return [F.col("first_seq").asc_nulls_last(), F.col("timestamp").asc()]
 
 
 def build_star_from_silver(silver: DataFrame) -> dict[str, object]:
@@ -206,9 +212,9 @@ def build_star_from_silver(silver: DataFrame) -> dict[str, object]:
     """
     return build_star(
         dedupe_snapshots(silver),
-        SILVER_COIN_ORDER,
+        silver_coin_order(),
         lambda m: lead_nulls_last(F.col("first_seq"), lead_timestamp(F.col("first_timestamp"))),
-        SILVER_TIME_ORDER,
+        silver_time_order(),
         lambda m: lead_nulls_last(F.col("first_seq"), lead_timestamp(F.col("timestamp"))),
     )
 

@@ -161,7 +161,7 @@ def build_star_from_bronze_silver(silver: DataFrame) -> dict[str, object]:
     """The star of one Silver version built from Bronze, with seq = (path, pos)."""
     rows = star.gold_rows(silver).withColumn("seq", F.struct("path", "pos"))
     kept = star.keep_one_per_snapshot(rows, star.silver_preference(rows.columns))
-    return star.build_star(kept, star.SILVER_COIN_ORDER, _path_lead, star.SILVER_TIME_ORDER, _path_lead)
+    return star.build_star(kept, star.silver_coin_order(), _path_lead, star.silver_time_order(), _path_lead)
 
 
 def _path_lead(members: DataFrame):
