@@ -8,9 +8,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space (spaces, tabs, newlines, no-break spaces),
-# as a Java pattern with UNICODE_CHARACTER_CLASS.
-UNICODE_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage
+# return, space, next line, no-break space, ogham space mark, en quad through hair
+# space (U+2000-U+200A), line separator, paragraph separator, narrow no-break space,
+# medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number with optional sign, fraction and exponent: 12, -3.5, .5, 1e3, 8.497e-05.
 DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -25,7 +31,7 @@ def _col(c: Column | str) -> Column:
 
 def trim_unicode(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), UNICODE_EDGE_SPACE, "")
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalize_identity(c: Column | str, lower: bool = True) -> Column:
@@ -34,14 +40,19 @@ def normalize_identity(c: Column | str, lower: bool = True) -> Column:
     return F.lower(trimmed) if lower else trimmed
 
 
-def parse_number(c: Column | str) -> Column:
-    """Parse a measure: trimmed decimal text becomes a DOUBLE, anything else NULL.
+def number_from_trimmed(trimmed: Column | str) -> Column:
+    """A DOUBLE from already trimmed text when it is a decimal number, else NULL.
 
     NULL, empty text, ``n/a``, ``NaN``, ``1d`` and ``Infinity`` never match the pattern,
     so no NaN reaches the output.
     """
-    trimmed = trim_unicode(c)
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
+    t = _col(trimmed)
+    return F.when(t.rlike(DECIMAL_NUMBER), t.try_cast("double"))
+
+
+def parse_number(c: Column | str) -> Column:
+    """Parse a measure: trimmed decimal text becomes a DOUBLE, anything else NULL."""
+    return number_from_trimmed(trim_unicode(c))
 
 
 def parse_integer(c: Column | str) -> Column:

@@ -10,11 +10,18 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import calendar_columns, parse_event_time, parse_measure
-from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, MEASURES
+from tidewater.functions.text import (
+    calendar_columns,
+    number_from_trimmed,
+    parse_event_time,
+    parse_measure,
+    trim_unicode,
+)
+from tidewater.sources.tables import spread
+from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, INTEGER_MEASURES, MEASURES
 
 
 class EmptyInputError(RuntimeError):
@@ -56,14 +63,29 @@ def type_records(df: DataFrame, keep: list[str]) -> DataFrame:
     """Type raw text records: the columns in ``keep`` pass through first.
 
     Output: keep, id, symbol, name, 11 measures, last_updated, timestamp, calendar parts.
+    Each value is trimmed and parsed once: the steps are separate projections, which
+    the optimizer keeps apart because their results are read more than once.
     """
-    typed = df.select(
+    return stamp_event_time(parse_fields(df, keep))
+
+
+def parse_fields(df: DataFrame, keep: list[str]) -> DataFrame:
+    """keep, identity text, the 11 measures and last_updated parsed, nothing dropped."""
+    trimmed = spread(df).select(
         *keep,
         *[F.col(c).cast("string").alias(c) for c in IDENTITY],
-        *[parse_measure(c).alias(c) for c in MEASURES],
+        *[trim_unicode(F.col(c).cast("string")).alias(c) for c in MEASURES],
+        F.col("last_updated").cast("string").alias("last_updated"),
+    )
+    return trimmed.select(
+        *keep,
+        *IDENTITY,
+        *[
+            (F.floor(number_from_trimmed(c)).cast("bigint") if c in INTEGER_MEASURES else number_from_trimmed(c)).alias(c)
+            for c in MEASURES
+        ],
         parse_event_time("last_updated").alias("last_updated"),
     )
-    return stamp_event_time(typed)
 
 
 def exact_median(df: DataFrame, column: str) -> DataFrame:
@@ -104,9 +126,18 @@ def complete_rows(columns: list[str]) -> Column:
     return cond
 
 
-def drop_incomplete_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``columns``; written as a pushable filter."""
-    return df.where(complete_rows(columns))
+def drop_incomplete_rows(df: DataFrame, columns: list[str], audit: Observation | None = None) -> DataFrame:
+    """Drop rows with a NULL in any of ``columns``.
+
+    With ``audit``, the rows before and after are observed in the same pass
+    (``rows_in``, ``rows_kept``). The observation also keeps the optimizer from
+    pushing the completeness test below the typing, where it would parse every value
+    a second time.
+    """
+    complete = complete_rows(columns)
+    if audit is not None:
+        df = df.observe(audit, F.count(F.lit(1)).alias("rows_in"), F.count_if(complete).alias("rows_kept"))
+    return df.where(complete)
 
 
 SILVER_REQUIRED = CONTRACT_FIELDS + ["timestamp"] + CALENDAR
@@ -127,6 +158,11 @@ def silver_rows(
     typed = type_records(raw, keep)
     if fill is ...:
         fill = median_value(typed, "max_supply")
+    return finish_silver(typed, fill, run_ts), fill
+
+
+def finish_silver(typed: DataFrame, fill: float | None, run_ts: datetime, audit: Observation | None = None) -> DataFrame:
+    """Fill, drop incomplete rows (observing the audit) and stamp the run."""
     filled = impute(typed, "max_supply", fill)
-    kept = drop_incomplete_rows(filled, SILVER_REQUIRED)
-    return stamp_collection_time(kept, run_ts), fill
+    kept = drop_incomplete_rows(filled, SILVER_REQUIRED, audit or Observation())
+    return stamp_collection_time(kept, run_ts)

@@ -127,9 +127,7 @@ def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, di
         "skewness": stats["skewness"],
         "nulls": {c: stats[f"nulls_{c}"] for c in CONTRACT_FIELDS if stats[f"nulls_{c}"]},
     }
-    silver = clean.stamp_collection_time(
-        clean.drop_incomplete_rows(clean.impute(typed, "max_supply", fill), clean.SILVER_REQUIRED), run_ts
-    )
+    silver = clean.finish_silver(typed, fill, run_ts)
     return silver.select(*BRONZE_SILVER_COLUMNS), report
 
 
@@ -147,7 +145,6 @@ def write_bronze_silver(spark: SparkSession, docs: DataFrame, out: str, run_ts:
         report["skewness"],
         report["fill"],
     )
-    clean.require_non_empty(silver, "silver from bronze")
     write_version(silver, out, run_date_of(run_ts))
     return spark.read.parquet(out).where(F.col("run_date") == F.lit(run_date_of(run_ts))).drop("run_date")
 

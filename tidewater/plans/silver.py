@@ -307,6 +307,5 @@ def sink_silver_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 def write_silver(silver: DataFrame, path: str, run_ts: datetime) -> None:
     """Store a Silver result as the partition of its run day, replacing only that day."""
-    clean.require_non_empty(silver, "silver")
     write_version(silver, path, run_date_of(run_ts))
     log.info("silver version %s written to %s", run_date_of(run_ts), path)

@@ -24,6 +24,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer tasks than cores.
+
+    Typing and JSON decoding are CPU-bound; a table stored as one file with one row
+    group would otherwise be parsed by a single task. Large tables already scan in
+    many splits and pass through unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_gold(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, root, GOLD_COINS),

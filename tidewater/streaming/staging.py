@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewater.functions.text import parse_event_time, parse_measure
 from tidewater.operators import records
+from tidewater.operators.clean import parse_fields
 from tidewater.schema import IDENTITY, MEASURES
 
 FEED_KEEP = ["ingest_date", "page", "pos"]
@@ -23,12 +23,7 @@ TYPED_FIELDS = IDENTITY + MEASURES + ["last_updated"]
 
 def type_raw_fields(df: DataFrame, keep: list[str]) -> DataFrame:
     """``keep``, identity text as received, measures parsed, event time parsed."""
-    return df.select(
-        *keep,
-        *[F.col(c).cast("string").alias(c) for c in IDENTITY],
-        *[parse_measure(c).alias(c) for c in MEASURES],
-        parse_event_time("last_updated").alias("last_updated"),
-    )
+    return parse_fields(df, keep)
 
 
 def typed_bronze_records(docs: DataFrame) -> DataFrame:
