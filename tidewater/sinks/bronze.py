@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ENVELOPE_LINE_SCHEMA = "ingestion_time STRING, page INT, data ARRAY<STRING>"
+from tidewater.functions.json_raw import json_array_elements
+
 
 
 def envelopes(records: DataFrame) -> DataFrame:
@@ -43,7 +44,14 @@ def write_envelopes(records: DataFrame, path: str) -> None:
 
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
-    """Envelopes written by ``write_envelopes``: ingest_date, ingestion_time, page, data."""
+    """Envelopes written by ``write_envelopes``: ingest_date, ingestion_time, page and
+    data, the records exactly as stored."""
     lines = spark.read.text(path)
-    decoded = lines.select("ingest_date", F.from_json("value", ENVELOPE_LINE_SCHEMA, {"mode": "FAILFAST"}).alias("e"))
-    return decoded.select("ingest_date", "e.ingestion_time", "e.page", "e.data")
+    head = F.from_json("value", "ingestion_time STRING, page INT", {"mode": "FAILFAST"})
+    data = F.regexp_extract("value", r',"data":(\[.*\])\}$', 1)
+    return lines.select(
+        "ingest_date",
+        head["ingestion_time"].alias("ingestion_time"),
+        head["page"].alias("page"),
+        json_array_elements(data).alias("data"),
+    )

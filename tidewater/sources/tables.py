@@ -31,6 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     group would otherwise be parsed by a single task. Large tables already scan in
     many splits and pass through unchanged, so no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
