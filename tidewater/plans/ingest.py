@@ -16,16 +16,13 @@ from tidewater.functions.json_raw import json_array_elements
 from tidewater.plans.common import log
 from tidewater.session import ensure_utc, new_run_dir
 from tidewater.sinks.bronze import read_envelopes, write_envelopes
+from tidewater.sources.market_api import IngestFailedError
 from tidewater.sources.tables import API_RESPONSES, read_table
 
 # Run whose pages the paged source reads when no run is named.
 DEFAULT_RUN_ID = 1
 
 
-class IngestFailedError(RuntimeError):
-    """An ingest run did not complete or returned no records."""
-
-
 def responses(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
     return read_table(spark, root, API_RESPONSES)

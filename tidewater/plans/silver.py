@@ -248,9 +248,11 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
     """For each landing day d, the Silver version over every row landed by d.
 
     Counts are running sums over a per-day table (one row per day). The fill of day d
-    is the exact median of the cumulative multiset: values are first counted per
-    (day, value), then every day reads the counts of days up to it through a range join
-    against the day table, and ``percentile`` with frequencies gives the median.
+    is the exact median of the cumulative multiset of max_supply values: values are
+    counted per (day, value); each value is placed on every day from its first one
+    (a grid of days x distinct values, built against the small day table); a window
+    per value turns the counts into running totals; and ``percentile`` with those
+    totals as frequencies gives each day's median in one grouped pass.
     """
     typed = typed_feed(spark, root)
     others = clean.complete_rows([c for c in clean.SILVER_REQUIRED if c != "max_supply"])
@@ -266,17 +268,19 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
         F.sum("complete_others").over(upto).alias("_complete_others"),
         F.sum("complete_all").over(upto).alias("_complete_all"),
     )
-    values = typed.where(F.col("max_supply").isNotNull()).groupBy("ingest_date", "max_supply").agg(
+    counts = typed.where(F.col("max_supply").isNotNull()).groupBy("ingest_date", "max_supply").agg(
         F.count(F.lit(1)).alias("n")
     )
+    firsts = counts.groupBy("max_supply").agg(F.min("ingest_date").alias("_first"))
     days = per_day.select(F.col("ingest_date").alias("run_date"))
-    day_count = days.count()
-    days_side = F.broadcast(days) if day_count <= 100_000 else days
-    fills = (
-        values.join(days_side, F.col("ingest_date") <= F.col("run_date"))
-        .groupBy("run_date")
-        .agg(F.expr("percentile(max_supply, 0.5, n)").alias("max_supply_fill"))
+    # One row per day: bounded by the calendar span, so broadcasting it is safe.
+    grid = firsts.join(F.broadcast(days), F.col("run_date") >= F.col("_first"))
+    cells = grid.join(
+        counts.withColumnRenamed("ingest_date", "run_date"), ["run_date", "max_supply"], "left"
     )
+    by_value = Window.partitionBy("max_supply").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = cells.withColumn("_total", F.sum(F.coalesce("n", F.lit(0))).over(by_value))
+    fills = cumulative.groupBy("run_date").agg(F.expr("percentile(max_supply, 0.5, _total)").alias("max_supply_fill"))
     joined = running.join(fills, "run_date", "left")
     return joined.select(
         "run_date",
