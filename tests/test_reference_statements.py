@@ -93,6 +93,9 @@ CASES = [
     (ingest.fetch_error_audit, bronze_sql.FETCH_ERROR_AUDIT),
     (ingest.ingest_market_pages, bronze_sql.INGEST_MARKET_PAGES),
     (ingest.sink_bronze_json, bronze_sql.SINK_BRONZE_JSON),
+    (bronze.bronze_docs_to_silver, bronze_sql.BRONZE_DOCS_TO_SILVER),
+    (bronze.replay_all_layers, bronze_sql.REPLAY_ALL_LAYERS),
+    (audit.table_shapes, bronze_sql.TABLE_SHAPES),
 ]
 
 ORDERED = {dashboards.coin_history}

@@ -104,10 +104,14 @@ def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, di
     record raises before anything is written.
     """
     recs = records.normalize_record_keys(records.document_records(docs))
-    typed = clean.type_records(records.select_fields(recs, BRONZE_KEEP), BRONZE_KEEP)
+    flags = [F.map_contains_key("record", f).alias(f"_has_{f}") for f in CONTRACT_FIELDS]
+    fields = records.select_fields(recs.select(*BRONZE_KEEP, "record", *flags), BRONZE_KEEP + [f"_has_{f}" for f in CONTRACT_FIELDS])
+    flagged = clean.type_records(fields, BRONZE_KEEP + [f"_has_{f}" for f in CONTRACT_FIELDS])
+    typed = flagged.drop(*[f"_has_{f}" for f in CONTRACT_FIELDS])
     others = clean.complete_rows([c for c in clean.SILVER_REQUIRED if c != "max_supply"])
     stats = (
-        typed.agg(
+        flagged.agg(
+            *[F.count_if(f"_has_{f}").alias(f"_has_{f}") for f in CONTRACT_FIELDS],
             F.count(F.lit(1)).alias("rows_in"),
             F.median("max_supply").alias("fill"),
             profile.sample_skewness("max_supply").alias("skewness"),
@@ -117,8 +121,7 @@ def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, di
         )
         .first()
     )
-    presence = recs.agg(*records.field_presence(recs)).first()
-    records.require_fields(presence)
+    records.require_fields(stats)
     fill = stats["fill"]
     report = {
         "rows_in": stats["rows_in"],

@@ -87,3 +87,62 @@ SINK_BRONZE_JSON = (
     f"WITH {_PAGES}, {_LANDED} SELECT ingest_date, page, strftime(timezone('UTC', started_at), '%Y-%m-%dT%H:%M:%S.%f') AS ingestion_time, "
     "CAST(count(*) AS INTEGER) AS records FROM items GROUP BY ingest_date, page, started_at"
 )
+
+
+def _field(name: str) -> str:
+    """A record value by its normalised key (lower case, spaces to underscores)."""
+    key = f"list_filter(json_keys(rec), lambda k: replace(lower(k), ' ', '_') = '{name}')[1]"
+    return f"json_extract_string(rec, '$.\"' || {key} || '\"')"
+
+
+def _bronze_silver() -> str:
+    from tidewater.plans.duckdb_text import calendar, event_time, measure, not_null, trim
+    from tidewater.schema import CALENDAR, CONTRACT_FIELDS, MEASURES
+
+    required = CONTRACT_FIELDS + ['"timestamp"'] + CALENDAR
+    lu = event_time("lu_raw")
+    typed = (
+        "typed AS (SELECT path, pos, "
+        + ", ".join(f"{_field(c)} AS {c}" for c in ("id", "symbol", "name"))
+        + ", "
+        + ", ".join(f"{measure(m, _field(m))} AS {m}" for m in MEASURES)
+        + f", {lu} AS last_updated, {lu} AS \"timestamp\", {calendar(lu)} FROM (SELECT *, {_field('last_updated')} AS lu_raw FROM recs))"
+    )
+    recs = (
+        "recs AS (SELECT d.path, CAST(p.pos - 1 AS INTEGER) AS pos, json_extract(d.body, '$.data[' || CAST(p.pos - 1 AS VARCHAR) || ']') AS rec "
+        "FROM bronze_docs d, LATERAL (SELECT unnest(range(1, CAST(coalesce(json_array_length(d.body, '$.data'), 0) AS BIGINT) + 1)) AS pos) p)"
+    )
+    silver = (
+        "silver AS (SELECT * REPLACE (coalesce(max_supply, (SELECT median(max_supply) FROM typed)) AS max_supply), "
+        "TIMESTAMPTZ '2025-07-01 00:10:00+00' AS collection_date FROM typed "
+        f"WHERE {not_null([c for c in required if c != 'max_supply'])} "
+        "AND coalesce(max_supply, (SELECT median(max_supply) FROM typed)) IS NOT NULL)"
+    )
+    norm = (
+        f"norm AS (SELECT * REPLACE (lower({trim('id')}) AS id, lower({trim('symbol')}) AS symbol, {trim('name')} AS name) FROM silver)"
+    )
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in ["path", "pos", "id", "symbol", "name"] + MEASURES)
+    kept = (
+        "kept AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, \"timestamp\" ORDER BY path DESC, pos DESC, "
+        f"{order}) AS rn FROM norm) WHERE rn = 1)"
+    )
+    return f"WITH {recs}, {typed}, {silver}, {norm}, {kept}"
+
+
+BRONZE_DOCS_TO_SILVER = _bronze_silver() + (
+    " SELECT path, pos, id, symbol, name, current_price, market_cap, market_cap_rank, total_volume, high_24h, low_24h, "
+    "price_change_24h, price_change_percentage_24h, circulating_supply, max_supply, ath, last_updated, \"timestamp\", "
+    "date, year, month, day, hour, minute, week, quarter, collection_date FROM silver"
+)
+
+REPLAY_ALL_LAYERS = _bronze_silver() + (
+    " SELECT 'silver' AS table_name, count(*) AS rows FROM silver "
+    "UNION ALL SELECT 'dim_crypto', count(*) FROM (SELECT DISTINCT id, symbol, name FROM kept) "
+    "UNION ALL SELECT 'dim_date', count(*) FROM (SELECT DISTINCT \"timestamp\" FROM kept) "
+    "UNION ALL SELECT 'fact', count(*) FROM kept"
+)
+
+TABLE_SHAPES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS columns FROM {t}"
+    for t in ["feed_records", "bronze_docs", "api_responses", "silver_history", "gold_coin_versions", "gold_time_versions", "gold_fact_versions"]
+)

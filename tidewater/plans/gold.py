@@ -13,15 +13,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import calendar_columns, normalize_identity
+from tidewater.functions.text import normalize_identity
 from tidewater.operators import star
 from tidewater.operators.clean import require_non_empty
-from tidewater.operators.analytics import STAR_COLUMNS
 from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
-from tidewater.schema import CALENDAR, DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, IDENTITY, MEASURES
+from tidewater.schema import DIM_CRYPTO_COLUMNS, DIM_DATE_COLUMNS, FACT_COLUMNS, IDENTITY, MEASURES
 from tidewater.session import ensure_utc, new_run_dir
 from tidewater.sinks.lake import write_gold
-from tidewater.sources.tables import SILVER_HISTORY, read_table
+from tidewater.sources.tables import SILVER_HISTORY
 
 
 def silver_history(spark: SparkSession, root: str) -> DataFrame:

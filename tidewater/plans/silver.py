@@ -295,7 +295,7 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
 def sink_silver_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Write Silver for 2025-07-01, then 2025-07-02 twice; read back rows per version."""
     out = new_run_dir(spark, "silver")
-    base, fill = clean.silver_rows(feed(spark, root), DEFAULT_RUN_TS, KEEP)
+    base, _ = clean.silver_rows(feed(spark, root), DEFAULT_RUN_TS, KEEP)
     base = base.drop("collection_date").persist()
     runs = [
         datetime(2025, 7, 1, 0, 10, tzinfo=timezone.utc),
