@@ -75,6 +75,8 @@ CASES = [
     (dashboards.coin_profile, dashboards_sql.COIN_PROFILE),
     (dashboards.filtered_top_by_volume, dashboards_sql.FILTERED_TOP_BY_VOLUME),
     (dashboards.src_latest_gold, dashboards_sql.SRC_LATEST_GOLD),
+    (dashboards.daily_market_totals, dashboards_sql.DAILY_MARKET_TOTALS),
+    (dashboards.market_cap_share, dashboards_sql.MARKET_CAP_SHARE),
     (dashboards.project_fact, dashboards_sql.PROJECT_FACT),
     (dashboards.conform_for_warehouse, dashboards_sql.CONFORM_FOR_WAREHOUSE),
     (dashboards.preview_rows, dashboards_sql.PREVIEW_ROWS),

@@ -13,7 +13,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType
 
 # Ship this module's code with the UDFs, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -115,13 +115,22 @@ def data_field_texts(body: str) -> list[list[dict[str, str | None]]] | None:
     ]
 
 
+def data_records_text_only(body: str) -> list[str] | None:
+    """Each record of ``data`` re-encoded as a JSON object whose values are all text,
+    exactly as written (numbers included); Spark then reads it as map<string,string>."""
+    records = data_field_texts(body)
+    if records is None:
+        return None
+    return [json.dumps({p["key"]: p["value"] for p in rec}, ensure_ascii=False) for rec in records]
+
+
 @F.pandas_udf(ArrayType(StringType()))
 def json_array_elements(texts: pd.Series) -> pd.Series:
     """Element texts of JSON array bodies; NULL for anything that is not a valid array."""
     return texts.map(array_element_texts)
 
 
-@F.pandas_udf(ArrayType(ArrayType(StructType([StructField("key", StringType()), StructField("value", StringType())]))))
+@F.pandas_udf(ArrayType(StringType()))
 def document_records_as_written(bodies: pd.Series) -> pd.Series:
-    """Records of Bronze documents as key/value text pairs; an invalid body raises."""
-    return bodies.map(lambda b: None if b is None else data_field_texts(b))
+    """Records of Bronze documents as text-only JSON objects; an invalid body raises."""
+    return bodies.map(lambda b: None if b is None else data_records_text_only(b))

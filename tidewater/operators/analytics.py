@@ -119,3 +119,23 @@ def coin_profile(star_df: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
     )
     return picked.select("id", *[F.col(f"_latest.{c}").alias(c) for c in cols], "first_seen", "last_seen")
+
+
+def daily_market_totals(star_df: DataFrame) -> DataFrame:
+    """Per day: coins seen, and market cap and volume summed across coins, each coin
+    counted once at its last snapshot of that day (levels are never summed over time)."""
+    closing = latest_per(star_df, ["id", "date"], ["market_cap", "total_volume"])
+    return closing.groupBy("date").agg(
+        F.count(F.lit(1)).alias("coins"),
+        F.sum("market_cap").alias("total_market_cap"),
+        F.sum("total_volume").alias("total_volume"),
+    )
+
+
+def market_cap_share(latest: DataFrame, total_market_cap: float | None) -> DataFrame:
+    """Each coin's share of the total market cap of the latest rows (one per coin).
+
+    The total is a single number computed by the caller, so no join is needed.
+    """
+    total = F.lit(total_market_cap).cast("double")
+    return latest.select("id", "market_cap", (F.col("market_cap") / total).alias("share"))

@@ -95,9 +95,9 @@ def select_fields(records: DataFrame, keep: list[str], fields: list[str] = CONTR
 
 def records_as_written(docs: DataFrame, keep: list[str] = ["path"]) -> DataFrame:
     """Like ``document_records`` but every value keeps its source text, numbers included."""
-    pairs = spread(docs).select(*keep, document_records_as_written(F.col("body")).alias("_data"))
-    return pairs.select(*keep, F.posexplode("_data").alias("pos", "_pairs")).select(
-        *keep, F.col("pos").cast("int").alias("pos"), F.map_from_entries("_pairs").alias("record")
+    texts = spread(docs).select(*keep, document_records_as_written(F.col("body")).alias("_data"))
+    return texts.select(*keep, F.posexplode("_data").alias("pos", "_text")).select(
+        *keep, F.col("pos").cast("int").alias("pos"), F.from_json("_text", "map<string,string>").alias("record")
     )
 
 

@@ -43,9 +43,15 @@ def normalize_column_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_contract(spark: SparkSession, root: str) -> DataFrame:
-    """The 15 contract fields of every record as written in the document."""
-    recs = records.normalize_record_keys(records.records_as_written(documents(spark, root)))
-    records.require_fields(recs.agg(*records.field_presence(recs)).first())
+    """The 15 contract fields of every record as written in the document.
+
+    Key presence is checked on Spark's JSON reader; only the values go through the
+    literal-preserving decoder.
+    """
+    docs = documents(spark, root)
+    keys = records.normalize_record_keys(records.document_records(docs))
+    records.require_fields(keys.agg(*records.field_presence(keys)).first())
+    recs = records.normalize_record_keys(records.records_as_written(docs))
     return records.select_fields(recs, BRONZE_KEEP)
 
 

@@ -82,6 +82,16 @@ def filtered_top_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataF
     return analytics.top_by_volume(latest, k)
 
 
+def daily_market_totals(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.daily_market_totals(published_star(spark, root))
+
+
+def market_cap_share(spark: SparkSession, root: str) -> DataFrame:
+    latest = analytics.latest_per(published_star(spark, root), ["id"], ["market_cap"])
+    total = latest.agg(F.sum("market_cap")).first()[0]
+    return analytics.market_cap_share(latest, total)
+
+
 def src_latest_gold(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the newest complete version in each Gold table."""
     coins, times, facts, version = published(spark, root)

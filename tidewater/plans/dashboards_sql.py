@@ -106,3 +106,13 @@ VALIDATE_LOADED_DATES = (
     f"WITH {_VERSION}, d AS (SELECT DISTINCT CAST(date AS DATE) AS DATE FROM gold_time_versions WHERE run_date = (SELECT run_date FROM v)) "
     "SELECT DATE, CAST(row_number() OVER (ORDER BY DATE) AS INTEGER) AS position FROM d"
 )
+
+DAILY_MARKET_TOTALS = (
+    f"{STAR_CTES}, c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, date ORDER BY {_LATEST_ORDER}) AS rn "
+    "FROM star) WHERE rn = 1) SELECT date, count(*) AS coins, sum(market_cap) AS total_market_cap, "
+    "sum(total_volume) AS total_volume FROM c GROUP BY date"
+)
+
+MARKET_CAP_SHARE = (
+    f"{LATEST_CTES} SELECT id, market_cap, market_cap / (SELECT sum(market_cap) FROM latest) AS share FROM latest"
+)

@@ -142,7 +142,8 @@ def sorted_distinct_values(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_slots(spark: SparkSession, root: str) -> DataFrame:
     """Distinct (date, hour, minute) slots ranked by time of day, then date."""
-    slots = silver_table(spark, root).select("date", "hour", "minute").distinct()
+    # At most one row per minute of the calendar span: small, and read three times.
+    slots = silver_table(spark, root).select("date", "hour", "minute").distinct().persist()
     order = [F.col("hour").asc(), F.col("minute").asc(), F.col("date").asc()]
     lead = (F.col("hour") * 60 + F.col("minute")).cast("double")
     ranked, _ = dense_keys(slots, order, lead, "position")
@@ -231,7 +232,8 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Coins numbered 1..N by first appearance (ingest_date, page, pos), ties by id."""
     rows = feed(spark, root).select(normalize_identity("id").alias("id"), *KEEP)
     rows = rows.where(F.col("id").isNotNull() & (F.col("id") != ""))
-    firsts = rows.groupBy("id").agg(F.min(F.struct(*KEEP)).alias("_first"))
+    # One row per coin, read three times by the numbering.
+    firsts = rows.groupBy("id").agg(F.min(F.struct(*KEEP)).alias("_first")).persist()
     firsts = firsts.select(
         "id",
         F.col("_first.ingest_date").alias("first_ingest_date"),
