@@ -79,15 +79,17 @@ def dense_keys(
         step = len(stats["q"]) / buckets
         picked = [stats["q"][min(len(stats["q"]) - 1, int(round(step * i)) - 1)] for i in range(1, buckets)]
         bounds = sorted({float(b) for b in picked if b is not None and math.isfinite(b)})
-    if bounds:
-        splits = [-math.inf] + bounds + [math.inf]
-        bucketed = (
-            Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep")
-            .transform(probe)
-            .drop("_lead")
-        )
-    else:
-        bucketed = probe.drop("_lead").withColumn("_bucket", F.lit(0.0))
+    if not bounds:
+        # One bucket: at most ``rows_per_bucket`` rows (or a single-bucket setting), so
+        # one ranking task is bounded and no offsets are needed.
+        numbered = probe.drop("_lead").withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        return numbered, n
+    splits = [-math.inf] + bounds + [math.inf]
+    bucketed = (
+        Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep")
+        .transform(probe)
+        .drop("_lead")
+    )
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     # One row per bucket: a bounded table, so the running total may run in one task.
     offsets = counts.select(
