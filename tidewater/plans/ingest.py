@@ -95,7 +95,8 @@ def iso_text(ts: Column) -> Column:
 
 def landed_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     api = responses(spark, root)
-    pages = counted_pages(api)
+    # Decoded once: the run outcome and the landed records both read the pages.
+    pages = counted_pages(api).drop("body").persist()
     outcomes = run_outcomes(api, pages)
     winners = landed_runs(outcomes).join(outcomes.select("run_id", "last_page"), "run_id")
     return page_records(pages, winners), outcomes
@@ -127,7 +128,7 @@ def src_market_pages(spark: SparkSession, root: str, run_id: int = DEFAULT_RUN_I
 
 
 def read_run(api: DataFrame, run_id: int) -> DataFrame:
-    pages = counted_pages(api.where(F.col("run_id") == F.lit(run_id)))
+    pages = counted_pages(api.where(F.col("run_id") == F.lit(run_id))).drop("body").persist()
     last = pages.agg(F.min(F.when(F.col("ok") & (F.col("n") < F.col("per_page")), F.col("page")))).first()[0]
     if last is None:
         raise IngestFailedError(f"run {run_id} never reached a last page")
@@ -146,7 +147,7 @@ def read_run(api: DataFrame, run_id: int) -> DataFrame:
 def fetch_error_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per run: pages, attempts, HTTP errors, time-outs, bad bodies, records landed."""
     api = responses(spark, root)
-    pages = counted_pages(api)
+    pages = counted_pages(api).drop("body").persist()
     outcomes = run_outcomes(api, pages)
     attempts = api.groupBy("run_id").agg(
         F.count_distinct("page").cast("int").alias("pages"),
