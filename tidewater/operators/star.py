@@ -59,11 +59,14 @@ def gold_rows(df: DataFrame) -> DataFrame:
 def keep_one_per_snapshot(df: DataFrame, preference: list[Column]) -> DataFrame:
     """One row per (id, timestamp): the first by ``preference``.
 
-    ``row_number() = 1`` lets Spark insert a partial group limit before the shuffle, so
-    repeated snapshots are thinned map-side.
+    Rows are hash-partitioned by ``timestamp`` alone. That clustering also satisfies
+    the window on (id, timestamp), the time-member aggregation and the join to the
+    time dimension, so the largest table is shuffled once instead of three times; a
+    timestamp holds at most one row per coin, so a dominant coin is spread too.
     """
     w = Window.partitionBy("id", "timestamp").orderBy(*preference)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    clustered = df.repartition("timestamp")
+    return clustered.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def row_order(columns: list[str]) -> list[Column]:

@@ -7,6 +7,8 @@ result has the columns of the ``bronze_docs`` table, paths relative to the root.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def read_documents(spark: SparkSession, root: str, glob: str = "*.json") -> Data
 def relative_documents(raw: DataFrame, root: str) -> DataFrame:
     base = root.rstrip("/") + "/"
     full = F.col("_metadata.file_path")
-    rel = F.regexp_replace(full, r"^.*?" + _escape(base.split("://")[-1].lstrip("/")), "")
+    rel = F.regexp_replace(full, r"^.*?" + re.escape(base.split("://")[-1].lstrip("/")), "")
     return raw.select(
         rel.alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -35,12 +37,6 @@ def relative_documents(raw: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def latest_modified(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
     """The most recently modified document (ties to the greatest path)."""
     docs = read_documents(spark, root, glob)
