@@ -48,46 +48,58 @@ def lead_timestamp(ts: Column) -> Column:
     return F.unix_micros(ts).cast("double")
 
 
-def dense_keys(
-    df: DataFrame,
-    order: list[Column],
-    lead: Column,
-    key: str,
+def key_plans(
+    inputs: list[tuple[DataFrame, Column]],
     max_buckets: int | None = None,
     rows_per_bucket: int = 200_000,
-) -> tuple[DataFrame, int]:
-    """Add ``key`` numbering the rows of ``df`` 1..N in ``order``.
+) -> list[tuple[int, list[float]]]:
+    """Row count and bucket bounds for each (rows, lead) input, in one pass.
 
-    ``order`` must be a total order over the rows (ties give arbitrary but dense keys).
-    ``lead`` must be a non-NULL number that never decreases along ``order``; it only
-    balances the buckets, so a coarse lead stays correct. Returns the numbered rows
-    and N, the row count measured on the way.
+    The inputs are tagged and combined so a single aggregate job measures them all;
+    only ``max_buckets`` quantiles per input reach the driver.
     """
-    spark = df.sparkSession
+    spark = inputs[0][0].sparkSession
     if max_buckets is None:
         max_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    probe = df.withColumn("_lead", lead)
     fractions = [i / max_buckets for i in range(1, max_buckets)]
-    stats = probe.agg(
-        F.count(F.lit(1)).alias("n"),
-        (F.percentile_approx("_lead", fractions, 1000) if fractions else F.array()).alias("q"),
-    ).first()
-    n = stats["n"]
-    buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket))) if n else 1
-    bounds: list[float] = []
-    if buckets > 1 and stats["q"]:
-        step = len(stats["q"]) / buckets
-        picked = [stats["q"][min(len(stats["q"]) - 1, int(round(step * i)) - 1)] for i in range(1, buckets)]
-        bounds = sorted({float(b) for b in picked if b is not None and math.isfinite(b)})
+    tagged = None
+    for i, (df, lead) in enumerate(inputs):
+        part = df.select(F.lit(i).alias("_input"), lead.cast("double").alias("_lead"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    stats = {
+        r["_input"]: r
+        for r in tagged.groupBy("_input")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            (F.percentile_approx("_lead", fractions, 1000) if fractions else F.array()).alias("q"),
+        )
+        .collect()
+    }
+    plans = []
+    for i in range(len(inputs)):
+        row = stats.get(i)
+        n = row["n"] if row else 0
+        q = row["q"] if row else []
+        buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket))) if n else 1
+        bounds: list[float] = []
+        if buckets > 1 and q:
+            step = len(q) / buckets
+            picked = [q[min(len(q) - 1, int(round(step * j)) - 1)] for j in range(1, buckets)]
+            bounds = sorted({float(x) for x in picked if x is not None and math.isfinite(x)})
+        plans.append((n, bounds))
+    return plans
+
+
+def apply_keys(df: DataFrame, order: list[Column], lead: Column, key: str, bounds: list[float]) -> DataFrame:
+    """Number ``df`` 1..N along ``order`` using bucket ``bounds`` from ``key_plans``."""
     if not bounds:
         # One bucket: at most ``rows_per_bucket`` rows (or a single-bucket setting), so
         # one ranking task is bounded and no offsets are needed.
-        numbered = probe.drop("_lead").withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        return numbered, n
+        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     splits = [-math.inf] + bounds + [math.inf]
     bucketed = (
         Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep")
-        .transform(probe)
+        .transform(df.withColumn("_lead", lead.cast("double")))
         .drop("_lead")
     )
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
@@ -103,7 +115,26 @@ def dense_keys(
         key,
         (F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))).cast("bigint"),
     )
-    return numbered.drop("_bucket", "_offset"), n
+    return numbered.drop("_bucket", "_offset")
+
+
+def dense_keys(
+    df: DataFrame,
+    order: list[Column],
+    lead: Column,
+    key: str,
+    max_buckets: int | None = None,
+    rows_per_bucket: int = 200_000,
+) -> tuple[DataFrame, int]:
+    """Add ``key`` numbering the rows of ``df`` 1..N in ``order``.
+
+    ``order`` must be a total order over the rows (ties give arbitrary but dense keys).
+    ``lead`` must be a non-NULL number that never decreases along ``order``; it only
+    balances the buckets, so a coarse lead stays correct. Returns the numbered rows
+    and N, the row count measured on the way.
+    """
+    [(n, bounds)] = key_plans([(df, lead)], max_buckets, rows_per_bucket)
+    return apply_keys(df, order, lead, key, bounds), n
 
 
 def _common_prefix_bytes(a: bytes, b: bytes) -> int:

@@ -3,7 +3,7 @@
 Default rules: the text ``None`` counts as missing, rows without identity or time
 drop, identities are normalised (id and symbol lower-cased, all three trimmed of
 Unicode white space), and one row stays per (id, timestamp). Keys number dimension
-members densely in order of first appearance, with ``dense_keys``.
+members densely in order of first appearance (see ``tidewater.operators.keys``).
 
 Compat rules reproduce the older modelling for audits: ``None`` stays text, rows are
 deduplicated on every column, and the fact side looks coins up with its untrimmed name,
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import calendar_columns, normalize_identity
-from tidewater.operators.keys import dense_keys, lead_nulls_last, lead_timestamp
+from tidewater.operators.keys import apply_keys, key_plans, lead_nulls_last, lead_timestamp
 from tidewater.schema import IDENTITY, MEASURES
 
 # Largest coin dimension that is broadcast to the fact join; beyond it the join
@@ -168,9 +168,11 @@ def build_star(
     """
     kept = kept.persist()
     coins = coin_members(kept)
-    dim_crypto, crypto_rows = dense_keys(coins, coin_order, coin_lead(coins), "crypto_key")
     times = time_members(kept)
-    dim_date, date_rows = dense_keys(times, time_order, time_lead(times), "date_key")
+    coin_lead_col, time_lead_col = coin_lead(coins), time_lead(times)
+    (crypto_rows, coin_bounds), (date_rows, time_bounds) = key_plans([(coins, coin_lead_col), (times, time_lead_col)])
+    dim_crypto = apply_keys(coins, coin_order, coin_lead_col, "crypto_key", coin_bounds)
+    dim_date = apply_keys(times, time_order, time_lead_col, "date_key", time_bounds)
     dim_crypto = dim_crypto.select(*IDENTITY, "crypto_key").persist()
     dim_date = with_calendar(dim_date).persist()
     observation = Observation("integrity")

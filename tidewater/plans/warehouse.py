@@ -54,15 +54,21 @@ def publish_tables(spark: SparkSession, coins: DataFrame, dates: DataFrame, fact
 
 
 def validation(spark: SparkSession, source_counts: DataFrame, database: str = DATABASE) -> DataFrame:
-    """Source and loaded counts per table; raises after logging when any differ."""
+    """Source and loaded counts per table; raises after logging when any differ.
+
+    The check needs the three counts on the driver anyway, so the result is built
+    from them rather than counting the tables a second time.
+    """
     table = source_counts.join(warehouse.loaded_counts(spark, database), "table_name")
     table = table.withColumn("matches", F.col("source_rows") == F.col("loaded_rows"))
-    rows = table.collect()
+    rows = table.select("table_name", "source_rows", "loaded_rows", "matches").collect()
     for r in rows:
         log.info("%s: source %s, loaded %s", r["table_name"], r["source_rows"], r["loaded_rows"])
     if not all(r["matches"] for r in rows):
         raise warehouse.LoadMismatchError("loaded row counts differ from the Gold source")
-    return table
+    return spark.createDataFrame(
+        [tuple(r) for r in rows], "table_name STRING, source_rows BIGINT, loaded_rows BIGINT, matches BOOLEAN"
+    )
 
 
 def loaded_dates(spark: SparkSession, database: str = DATABASE) -> DataFrame:
@@ -83,8 +89,7 @@ def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def sink_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     sources, _ = load_latest(spark, root, times=2)
-    validation(spark, sources)
-    return warehouse.loaded_counts(spark, DATABASE).withColumnRenamed("loaded_rows", "rows")
+    return validation(spark, sources).select("table_name", F.col("loaded_rows").alias("rows"))
 
 
 def validate_load_counts(spark: SparkSession, root: str) -> DataFrame:
