@@ -102,3 +102,25 @@ def test_keys_survive_repartitioned_input(spark):
         for n in (1, 5)
     ]
     assert keys[0] == keys[1] and sorted(keys[0].values()) == list(range(1, 18))
+
+
+def test_compat_build_reproduces_the_compat_counts(spark):
+    from tests.conftest import data_root
+
+    root = data_root("sf0.01")
+    built = star.build_star_from_silver(gold.silver_history(spark, root), compat=True)
+    counts = gold.gold_star_compat(spark, root).first()
+    assert built["kept"].count() == counts["silver_rows"]
+    assert built["dim_crypto"].count() == counts["dim_crypto_rows"]
+    assert built["dim_date"].count() == counts["dim_date_rows"]
+    assert built["keyed"].count() == counts["fact_rows"]
+    assert built["observation"].get["missing_crypto_key"] == counts["orphan_rows"]
+    star.release(built)
+
+
+def test_compat_cast_writes_none(spark):
+    from tidewater.operators.clean import cast_strings
+
+    df = spark.createDataFrame([(None, "x", "y")], "id STRING, symbol STRING, name STRING")
+    assert cast_strings(df, compat=True).first()["id"] == "None"
+    assert cast_strings(df).first()["id"] is None

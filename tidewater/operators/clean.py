@@ -35,8 +35,11 @@ def require_non_empty(df: DataFrame, stage: str) -> DataFrame:
     return df
 
 
-def cast_strings(df: DataFrame, columns: list[str] = IDENTITY) -> DataFrame:
-    """Identity fields as text; NULL stays NULL."""
+def cast_strings(df: DataFrame, columns: list[str] = IDENTITY, compat: bool = False) -> DataFrame:
+    """Identity fields as text; NULL stays NULL (``compat``: the text ``None``, as the
+    older cleaning wrote it, which later null filters then keep)."""
+    if compat:
+        return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit("None")) for c in columns})
     return df.withColumns({c: F.col(c).cast("string") for c in columns})
 
 

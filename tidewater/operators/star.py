@@ -209,12 +209,17 @@ def silver_time_order() -> list[Column]:
     return [F.col("first_seq").asc_nulls_last(), F.col("timestamp").asc()]
 
 
-def build_star_from_silver(silver: DataFrame) -> dict[str, object]:
+def build_star_from_silver(silver: DataFrame, compat: bool = False) -> dict[str, object]:
     """The star of all Silver versions by the default rules.
 
     Coin keys follow least seq (NULL last), least timestamp, then identity; time keys
-    follow least seq (NULL last), then timestamp.
+    follow least seq (NULL last), then timestamp. With ``compat`` the older rules
+    apply instead: ``None`` stays text, rows equal in every column but version and seq
+    count once (so a snapshot repeats once per version), and the fact looks its coin
+    up with the untrimmed name, dropping the misses as orphans.
     """
+    if compat:
+        return build_compat_star(silver)
     return build_star(
         dedupe_snapshots(silver),
         silver_coin_order(),
@@ -227,6 +232,32 @@ def build_star_from_silver(silver: DataFrame) -> dict[str, object]:
 # ---------------------------------------------------------------- compat audit
 
 
+def build_compat_star(silver: DataFrame) -> dict[str, object]:
+    """The star as the older modelling built it, keyed by first appearance."""
+    compared = [c for c in silver.columns if c not in ("run_date", "seq")]
+    counted = drop_null_keys(silver).groupBy(*compared).agg(F.min("seq").alias("seq"))
+    kept = normalize_keys(counted.withColumn("_raw_name", F.col("name"))).persist()
+    coins = coin_members(kept)
+    times = time_members(kept)
+    coin_lead_col = lead_nulls_last(F.col("first_seq"), lead_timestamp(F.col("first_timestamp")))
+    time_lead_col = lead_nulls_last(F.col("first_seq"), lead_timestamp(F.col("timestamp")))
+    (crypto_rows, coin_bounds), (date_rows, time_bounds) = key_plans([(coins, coin_lead_col), (times, time_lead_col)])
+    dim_crypto = apply_keys(coins, silver_coin_order(), coin_lead_col, "crypto_key", coin_bounds)
+    dim_crypto = dim_crypto.select(*IDENTITY, "crypto_key").persist()
+    dim_date = with_calendar(apply_keys(times, silver_time_order(), time_lead_col, "date_key", time_bounds)).persist()
+    observation = Observation("integrity")
+    keyed = attach_keys(kept, dim_crypto, crypto_rows, dim_date, observation, lookup_name=F.col("_raw_name"))
+    return {
+        "kept": kept,
+        "dim_crypto": dim_crypto,
+        "dim_date": dim_date,
+        "keyed": keyed.drop("_raw_name"),
+        "crypto_rows": crypto_rows,
+        "date_rows": date_rows,
+        "observation": observation,
+    }
+
+
 def compat_rows(silver: DataFrame) -> DataFrame:
     """Older rules: None stays text, NULL keys drop, rows equal but for version and
     seq count once."""
