@@ -20,7 +20,6 @@ from tidewater.functions.text import (
     parse_measure,
     trim_unicode,
 )
-from tidewater.sources.tables import spread
 from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, INTEGER_MEASURES, MEASURES
 
 
@@ -74,7 +73,7 @@ def type_records(df: DataFrame, keep: list[str]) -> DataFrame:
 
 def parse_fields(df: DataFrame, keep: list[str]) -> DataFrame:
     """keep, identity text, the 11 measures and last_updated parsed, nothing dropped."""
-    trimmed = spread(df).select(
+    trimmed = df.select(
         *keep,
         *[F.col(c).cast("string").alias(c) for c in IDENTITY],
         *[trim_unicode(F.col(c).cast("string")).alias(c) for c in MEASURES],

@@ -15,7 +15,6 @@ from tidewater.functions.json_raw import document_records_as_written
 from tidewater.functions.text import clean_column_name
 from tidewater.operators.keys import dense_keys
 from tidewater.schema import CONTRACT_FIELDS
-from tidewater.sources.tables import spread
 
 ENVELOPE_SCHEMA = "struct<ingestion_time:string,page:int,data:array<map<string,string>>>"
 
@@ -36,7 +35,7 @@ def decode_envelope(body: Column | str) -> Column:
 def document_records(docs: DataFrame, keep: list[str] = ["path"]) -> DataFrame:
     """One row per element of each document's ``data``: ``keep``, ingestion_time,
     page, pos (0-based) and ``record`` (key names as stored)."""
-    decoded = spread(docs).select(*keep, decode_envelope("body").alias("_doc"))
+    decoded = docs.select(*keep, decode_envelope("body").alias("_doc"))
     return decoded.select(
         *keep,
         F.col("_doc.ingestion_time").alias("ingestion_time"),
@@ -95,7 +94,7 @@ def select_fields(records: DataFrame, keep: list[str], fields: list[str] = CONTR
 
 def records_as_written(docs: DataFrame, keep: list[str] = ["path"]) -> DataFrame:
     """Like ``document_records`` but every value keeps its source text, numbers included."""
-    texts = spread(docs).select(*keep, document_records_as_written(F.col("body")).alias("_data"))
+    texts = docs.select(*keep, document_records_as_written(F.col("body")).alias("_data"))
     return texts.select(*keep, F.posexplode("_data").alias("pos", "_text")).select(
         *keep, F.col("pos").cast("int").alias("pos"), F.from_json("_text", "map<string,string>").alias("record")
     )

@@ -20,15 +20,16 @@ from tidewater.plans.gold import publish_star
 from tidewater.schema import CONTRACT_FIELDS, SILVER_VALUES
 from tidewater.session import ensure_utc, new_run_dir
 from tidewater.sinks.lake import write_version
-from tidewater.sources.tables import BRONZE_DOCS, read_table
+from tidewater.sources.tables import BRONZE_DOCS, read_spread
 
 BRONZE_KEEP = ["path", "pos"]
 BRONZE_SILVER_COLUMNS = BRONZE_KEEP + SILVER_VALUES
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    """The Bronze documents, spread over the cores for decoding."""
     ensure_utc(spark)
-    return read_table(spark, root, BRONZE_DOCS)
+    return read_spread(spark, root, BRONZE_DOCS)
 
 
 def flatten_envelope(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tidewater.plans.common import DEFAULT_RUN_TS, run_date_of
 from tidewater.plans.gold import publish_star
 from tidewater.plans.silver import KEEP, SILVER_COLUMNS, feed, write_silver
 from tidewater.session import new_run_dir
-from tidewater.sources.tables import FEED_RECORDS
+from tidewater.sources.tables import FEED_RECORDS, read_table
 
 
 def _lead(seq: str):
@@ -42,8 +42,8 @@ def build_star_from_feed_silver(silver: DataFrame) -> dict[str, object]:
 
 def feed_gold_star(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Clean the feed into Silver, write it, model it into the star and write Gold."""
-    raw = clean.require_non_empty(feed(spark, root), FEED_RECORDS)
-    silver, _ = clean.silver_rows(raw, run_ts, KEEP)
+    clean.require_non_empty(read_table(spark, root, FEED_RECORDS), FEED_RECORDS)
+    silver, _ = clean.silver_rows(feed(spark, root), run_ts, KEEP)
     lake = new_run_dir(spark, "feed-lake")
     write_silver(silver.select(*SILVER_COLUMNS), f"{lake}/silver", run_ts)
     run_date = run_date_of(run_ts)

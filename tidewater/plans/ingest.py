@@ -17,7 +17,7 @@ from tidewater.plans.common import log
 from tidewater.session import ensure_utc, new_run_dir
 from tidewater.sinks.bronze import read_envelopes, write_envelopes
 from tidewater.sources.market_api import IngestFailedError
-from tidewater.sources.tables import API_RESPONSES, read_table
+from tidewater.sources.tables import API_RESPONSES, read_spread
 
 # Run whose pages the paged source reads when no run is named.
 DEFAULT_RUN_ID = 1
@@ -25,7 +25,7 @@ DEFAULT_RUN_ID = 1
 
 def responses(spark: SparkSession, root: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, root, API_RESPONSES)
+    return read_spread(spark, root, API_RESPONSES)
 
 
 def counted_pages(api: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, MEASURES, SILVER_VALUES
 from tidewater.session import ensure_utc, new_run_dir
 from tidewater.sinks.lake import write_version
-from tidewater.sources.tables import FEED_RECORDS, read_table
+from tidewater.sources.tables import FEED_RECORDS, read_spread
 
 KEEP = ["ingest_date", "page", "pos"]
 SILVER_COLUMNS = KEEP + SILVER_VALUES
@@ -27,8 +27,9 @@ PROFILED = IDENTITY + MEASURES + ["last_updated", "timestamp"] + CALENDAR
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
+    """The landed feed, spread over the cores for parsing."""
     ensure_utc(spark)
-    return read_table(spark, root, FEED_RECORDS)
+    return read_spread(spark, root, FEED_RECORDS)
 
 
 def typed_feed(spark: SparkSession, root: str) -> DataFrame:

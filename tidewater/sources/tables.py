@@ -25,11 +25,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer tasks than cores.
+    """Spread a table scan over every core when it yields fewer tasks than cores.
 
     Typing and JSON decoding are CPU-bound; a table stored as one file with one row
     group would otherwise be parsed by a single task. Large tables already scan in
-    many splits and pass through unchanged, so no shuffle is added at scale.
+    many splits and pass through unchanged, so no shuffle is added at scale. Apply it
+    to a plain scan: counting the partitions of a plan that already shuffles would
+    run that shuffle.
     """
     if df.isStreaming:
         return df
@@ -39,6 +41,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_spread(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``read_table`` for inputs that are parsed row by row (text feeds, JSON bodies)."""
+    return spread(read_table(spark, root, name))
+
+
 def read_gold(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (
         read_table(spark, root, GOLD_COINS),
