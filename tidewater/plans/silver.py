@@ -22,6 +22,9 @@ from tidewater.sinks.lake import write_version
 from tidewater.sources.tables import FEED_RECORDS, read_spread
 
 KEEP = ["ingest_date", "page", "pos"]
+
+# Largest day table broadcast to the replay's range join (about 270 years of days).
+MAX_BROADCAST_DAYS = 100_000
 SILVER_COLUMNS = KEEP + SILVER_VALUES
 PROFILED = IDENTITY + MEASURES + ["last_updated", "timestamp"] + CALENDAR
 
@@ -259,11 +262,12 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
     """
     typed = typed_feed(spark, root)
     others = clean.complete_rows([c for c in clean.SILVER_REQUIRED if c != "max_supply"])
+    # One row per landing day, read three times: small, so kept in memory.
     per_day = typed.groupBy("ingest_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(others).alias("complete_others"),
         F.count_if(others & F.col("max_supply").isNotNull()).alias("complete_all"),
-    )
+    ).persist()
     upto = Window.orderBy("ingest_date").rowsBetween(Window.unboundedPreceding, 0)
     running = per_day.select(
         F.col("ingest_date").alias("run_date"),
@@ -276,8 +280,9 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
     )
     firsts = counts.groupBy("max_supply").agg(F.min("ingest_date").alias("_first"))
     days = per_day.select(F.col("ingest_date").alias("run_date"))
-    # One row per day: bounded by the calendar span, so broadcasting it is safe.
-    grid = firsts.join(F.broadcast(days), F.col("run_date") >= F.col("_first"))
+    # One row per day; broadcast after checking its measured size.
+    days_side = F.broadcast(days) if days.count() <= MAX_BROADCAST_DAYS else days
+    grid = firsts.join(days_side, F.col("run_date") >= F.col("_first"))
     cells = grid.join(
         counts.withColumnRenamed("ingest_date", "run_date"), ["run_date", "max_supply"], "left"
     )
