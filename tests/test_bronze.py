@@ -119,3 +119,15 @@ def test_record_seq_follows_path_then_position(spark):
     ])
     got = [(r["id"], r["seq"]) for r in bronze.union_bronze_batches(spark, root).orderBy("seq").collect()]
     assert got == [("a", 1), ("b", 2), ("c", 3)]
+
+
+def test_replay_twice_into_one_lake_leaves_identical_tables(spark):
+    from tests.conftest import data_root
+
+    root, lake = data_root("sf0.01"), new_root()
+    first = {r["table_name"]: r["rows"] for r in bronze.replay_all_layers(spark, root, lake=lake).collect()}
+    snapshot = {t: sorted(map(tuple, spark.read.parquet(f"{lake}/gold/{t}").collect())) for t in ("dim_crypto", "dim_date", "fact")}
+    second = {r["table_name"]: r["rows"] for r in bronze.replay_all_layers(spark, root, lake=lake).collect()}
+    assert first == second
+    for t, rows in snapshot.items():
+        assert sorted(map(tuple, spark.read.parquet(f"{lake}/gold/{t}").collect())) == rows

@@ -176,15 +176,18 @@ def _path_lead(members: DataFrame):
     return lead_string_prefix(members, "first_seq.path")
 
 
-def replay_all_layers(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+def replay_all_layers(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, lake: str | None = None
+) -> DataFrame:
     """Rebuild Silver and Gold from every retained Bronze document, then publish.
 
-    Writes only the run's own partitions, so a rerun with the same ``run_ts`` leaves
+    Writes only the run's own partitions of the tables under ``lake`` (a fresh folder
+    of the shared root when not given), so a rerun with the same ``run_ts`` leaves
     identical tables.
     """
     from tidewater.plans.warehouse import publish_tables
 
-    lake = new_run_dir(spark, "replay")
+    lake = lake or new_run_dir(spark, "replay")
     silver = write_bronze_silver(spark, documents(spark, root), f"{lake}/silver", run_ts)
     built = build_star_from_bronze_silver(silver)
     publish_star(spark, built, f"{lake}/gold", run_date_of(run_ts))
