@@ -45,4 +45,25 @@ def assert_same_rows(spark_df, con, sql: str, ordered: bool = False) -> None:
         return
     missing = Counter(expected) - Counter(got)
     extra = Counter(got) - Counter(expected)
+    left = sorted(missing.elements(), key=_sort_key)
+    right = sorted(extra.elements(), key=_sort_key)
+    if len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right)):
+        return
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, float) else (2, "") for v in row)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    """Rows equal but for floats one unit apart in the ninth digit (a rounding boundary)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-8, abs_tol=1e-12):
+                return False
+        elif x != y:
+            return False
+    return True
