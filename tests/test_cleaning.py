@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +54,26 @@ def test_exact_median_even_count(spark):
     assert (row["n"], row["median"]) == (4, 2.5)
 
 
+@pytest.mark.parametrize("values_per_bucket", [1, 3, 200_000])
+def test_exact_median_matches_sorting_across_buckets(spark, values_per_bucket):
+    rng = random.Random(7)
+    # One value holds a third of the rows; the rest are spread, with repeats and negatives.
+    values = [5.0] * 40 + [float(rng.randint(-30, 60)) for _ in range(80)] + [None] * 5
+    for size in (len(values), len(values) - 6):
+        part = spark.createDataFrame([(v,) for v in values[:size]], "x DOUBLE")
+        kept = sorted(v for v in values[:size] if v is not None)
+        n = len(kept)
+        expected = (kept[(n - 1) // 2] + kept[n // 2]) / 2
+        row = clean.exact_median(part, "x", values_per_bucket=values_per_bucket).first()
+        assert (row["n"], row["median"]) == (n, expected)
+
+
+def test_exact_median_of_nothing(spark):
+    df = spark.createDataFrame([(None,)], "x DOUBLE")
+    row = clean.exact_median(df, "x", values_per_bucket=1).first()
+    assert (row["n"], row["median"]) == (0, None)
+
+
 def test_nulls_profile_reports_only_columns_with_gaps(spark):
     df = spark.createDataFrame([(1, None), (None, None)], "a INT, b INT").withColumn("c", F.lit(1))
     got = {r["column_name"]: r["nulls"] for r in profile.profile_nulls(df, ["a", "b", "c"]).collect()}

@@ -8,9 +8,11 @@ missing value; stamp the run's collection time.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import (
@@ -20,6 +22,7 @@ from tidewater.functions.text import (
     parse_measure,
     trim_unicode,
 )
+from tidewater.operators import keys
 from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, INTEGER_MEASURES, MEASURES
 
 
@@ -90,14 +93,56 @@ def parse_fields(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, column: str) -> DataFrame:
+def exact_median(df: DataFrame, column: str, values_per_bucket: int = 200_000) -> DataFrame:
     """One row: ``n`` non-NULL values (repeats counted) and their exact median.
 
-    The middle pair is averaged. Spark's exact percentile keeps one counter per
-    distinct value after a map-side combine, so it suits columns with few distinct
-    values, such as a coin's supply cap; see ``approx_median`` otherwise.
+    The middle pair is averaged. No task ever holds more than one bucket of distinct
+    values: each distinct value is counted (combined map-side), the distinct values
+    are cut into ordered buckets by approximate quantiles, and a running count inside
+    each bucket plus the counts of earlier buckets (one row per bucket, broadcast)
+    gives the rank range every value covers. The values at the middle ranks are kept.
     """
-    return df.agg(F.count(column).alias("n"), F.median(column).alias("median"))
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
+    [(_, bounds)] = keys.key_plans([(counts, F.col("_v"))], rows_per_bucket=values_per_bucket)
+    if bounds:
+        splits = [-math.inf] + bounds + [math.inf]
+        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(counts)
+    else:
+        bucketed = counts.withColumn("_b", F.lit(0.0))
+    # One row per bucket: the running total over buckets is a bounded single task.
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        bucketed.groupBy("_b")
+        .agg(F.sum("_c").alias("_rows"))
+        .select(
+            "_b",
+            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+            F.sum("_rows").over(Window.partitionBy()).alias("_n"),
+        )
+    )
+    before = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.join(F.broadcast(offsets), "_b").withColumn(
+        "_start", F.col("_offset") + F.coalesce(F.sum("_c").over(before), F.lit(0))
+    )
+    lo = F.floor((F.col("_n") - 1) / 2)
+    hi = F.ceil((F.col("_n") - 1) / 2)
+
+    def covers(rank: Column) -> Column:
+        return (F.col("_start") <= rank) & (F.col("_start") + F.col("_c") > rank)
+
+    picked = ranked.where(covers(lo) | covers(hi)).agg(
+        F.max("_n").alias("_n"),
+        F.max(F.when(covers(lo), F.col("_v"))).alias("_lo"),
+        F.max(F.when(covers(hi), F.col("_v"))).alias("_hi"),
+    )
+    return picked.select(
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n"),
+        # Interpolate as Spark's percentile does, so both agree to the last bit.
+        F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
+        .otherwise(F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi"))
+        .alias("median"),
+    )
 
 
 def approx_median(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFrame:
