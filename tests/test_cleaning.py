@@ -1,5 +1,6 @@
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,22 @@ def test_exact_median_matches_sorting_across_buckets(spark, values_per_bucket):
         assert (row["n"], row["median"]) == (n, expected)
 
 
+def test_grouped_exact_medians_match_sorting(spark):
+    rng = random.Random(11)
+    groups = {g: [float(rng.randint(0, 9)) for _ in range(rng.randint(1, 30))] for g in range(6)}
+    # A group holding a third of the rows, all on one value.
+    groups[6] = [3.0] * 60
+    rows = [(g, v, c) for g, vals in groups.items() for v, c in Counter(vals).items()]
+    counts = spark.createDataFrame(rows, "g INT, v DOUBLE, c BIGINT")
+    got = {r["g"]: (r["n"], r["median"]) for r in clean.exact_medians(counts, ["g"], "v", "c", 2).collect()}
+    expected = {}
+    for g, vals in groups.items():
+        kept = sorted(vals)
+        n = len(kept)
+        expected[g] = (n, (kept[(n - 1) // 2] + kept[n // 2]) / 2)
+    assert got == expected
+
+
 def test_exact_median_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "x DOUBLE")
     row = clean.exact_median(df, "x", values_per_bucket=1).first()

@@ -96,49 +96,75 @@ def parse_fields(df: DataFrame, keep: list[str]) -> DataFrame:
 def exact_median(df: DataFrame, column: str, values_per_bucket: int = 200_000) -> DataFrame:
     """One row: ``n`` non-NULL values (repeats counted) and their exact median.
 
-    The middle pair is averaged. No task ever holds more than one bucket of distinct
-    values: each distinct value is counted (combined map-side), the distinct values
-    are cut into ordered buckets by approximate quantiles, and a running count inside
-    each bucket plus the counts of earlier buckets (one row per bucket, broadcast)
-    gives the rank range every value covers. The values at the middle ranks are kept.
+    The middle pair is averaged. Each distinct value is counted first (combined
+    map-side), then ``exact_medians`` ranks the counted values without ever holding
+    all of them in one task.
     """
     values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"))
-    [(_, bounds)] = keys.key_plans([(counts, F.col("_v"))], rows_per_bucket=values_per_bucket)
+    counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_g", F.lit(0))
+    medians = exact_medians(counts, ["_g"], "_v", "_c", values_per_bucket)
+    # A single group: the outer join keeps one row, n = 0, for an input without values.
+    return (
+        counts.sparkSession.range(1)
+        .select(F.lit(0).alias("_g"))
+        .join(medians, "_g", "left")
+        .select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "median")
+    )
+
+
+def exact_medians(
+    counts: DataFrame, group: list[str], value: str, count: str, values_per_bucket: int = 200_000
+) -> DataFrame:
+    """Exact median per group of a multiset given as (group..., value, count) rows.
+
+    ``value`` is a non-NULL DOUBLE, ``count`` its positive multiplicity, at most one row
+    per group and value. Returns one row per group: the group columns, ``n`` (the sum
+    of counts) and ``median`` (the middle pair averaged as Spark's percentile does).
+
+    The values are cut into ordered buckets by approximate quantiles. Counts per
+    (group, bucket) are small (groups x buckets rows) and give each bucket's offset in
+    its group; a running count inside each (group, bucket) then gives the rank range
+    every value covers. No task holds more than one bucket of one group's values.
+    """
+    [(_, bounds)] = keys.key_plans([(counts, F.col(value))], rows_per_bucket=values_per_bucket)
     if bounds:
         splits = [-math.inf] + bounds + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="_v", outputCol="_b", handleInvalid="keep").transform(counts)
+        bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_b", handleInvalid="keep").transform(counts)
     else:
         bucketed = counts.withColumn("_b", F.lit(0.0))
-    # One row per bucket: the running total over buckets is a bounded single task.
-    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy("_b")
-        .agg(F.sum("_c").alias("_rows"))
+        bucketed.groupBy(*group, "_b")
+        .agg(F.sum(count).alias("_rows"))
         .select(
+            *group,
             "_b",
             F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
-            F.sum("_rows").over(Window.partitionBy()).alias("_n"),
+            F.sum("_rows").over(Window.partitionBy(*group)).alias("_n"),
         )
     )
-    before = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.join(F.broadcast(offsets), "_b").withColumn(
-        "_start", F.col("_offset") + F.coalesce(F.sum("_c").over(before), F.lit(0))
+    before = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = bucketed.join(offsets, [*group, "_b"]).withColumn(
+        "_start", F.col("_offset") + F.coalesce(F.sum(count).over(before), F.lit(0))
     )
     lo = F.floor((F.col("_n") - 1) / 2)
     hi = F.ceil((F.col("_n") - 1) / 2)
 
     def covers(rank: Column) -> Column:
-        return (F.col("_start") <= rank) & (F.col("_start") + F.col("_c") > rank)
-
-    picked = ranked.where(covers(lo) | covers(hi)).agg(
-        F.max("_n").alias("_n"),
-        F.max(F.when(covers(lo), F.col("_v"))).alias("_lo"),
-        F.max(F.when(covers(hi), F.col("_v"))).alias("_hi"),
+        return (F.col("_start") <= rank) & (F.col("_start") + F.col(count) > rank)
+
+    picked = (
+        ranked.where(covers(lo) | covers(hi))
+        .groupBy(*group)
+        .agg(
+            F.max("_n").alias("n"),
+            F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
+            F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
+        )
     )
     return picked.select(
-        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("n"),
-        # Interpolate as Spark's percentile does, so both agree to the last bit.
+        *group,
+        F.col("n").cast("bigint").alias("n"),
         F.when(F.col("_lo") == F.col("_hi"), F.col("_lo"))
         .otherwise(F.lit(0.5) * F.col("_lo") + F.lit(0.5) * F.col("_hi"))
         .alias("median"),

@@ -257,8 +257,8 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
     is the exact median of the cumulative multiset of max_supply values: values are
     counted per (day, value); each value is placed on every day from its first one
     (a grid of days x distinct values, built against the small day table); a window
-    per value turns the counts into running totals; and ``percentile`` with those
-    totals as frequencies gives each day's median in one grouped pass.
+    per value turns the counts into running totals; and ``clean.exact_medians`` ranks
+    those totals per day in ordered value buckets, so no day's values sit in one buffer.
     """
     typed = typed_feed(spark, root)
     others = clean.complete_rows([c for c in clean.SILVER_REQUIRED if c != "max_supply"])
@@ -288,7 +288,12 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
     )
     by_value = Window.partitionBy("max_supply").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = cells.withColumn("_total", F.sum(F.coalesce("n", F.lit(0))).over(by_value))
-    fills = cumulative.groupBy("run_date").agg(F.expr("percentile(max_supply, 0.5, _total)").alias("max_supply_fill"))
+    fills = clean.exact_medians(
+        cumulative.select("run_date", F.col("max_supply").cast("double").alias("max_supply"), "_total"),
+        ["run_date"],
+        "max_supply",
+        "_total",
+    ).select("run_date", F.col("median").alias("max_supply_fill"))
     joined = running.join(fills, "run_date", "left")
     return joined.select(
         "run_date",
