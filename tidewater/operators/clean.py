@@ -93,6 +93,12 @@ def parse_fields(df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, column: str) -> DataFrame:
+    """(_v, _c, _g): each non-NULL value of ``column`` as DOUBLE with its count, in one group."""
+    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    return values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_g", F.lit(0))
+
+
 def exact_median(df: DataFrame, column: str, values_per_bucket: int = 200_000) -> DataFrame:
     """One row: ``n`` non-NULL values (repeats counted) and their exact median.
 
@@ -100,8 +106,10 @@ def exact_median(df: DataFrame, column: str, values_per_bucket: int = 200_000) -
     map-side), then ``exact_medians`` ranks the counted values without ever holding
     all of them in one task.
     """
-    values = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    counts = values.groupBy("_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_g", F.lit(0))
+    return median_of_counts(value_counts(df, column), values_per_bucket)
+
+
+def median_of_counts(counts: DataFrame, values_per_bucket: int = 200_000) -> DataFrame:
     medians = exact_medians(counts, ["_g"], "_v", "_c", values_per_bucket)
     # A single group: the outer join keeps one row, n = 0, for an input without values.
     return (
@@ -125,8 +133,16 @@ def exact_medians(
     (group, bucket) are small (groups x buckets rows) and give each bucket's offset in
     its group; a running count inside each (group, bucket) then gives the rank range
     every value covers. No task holds more than one bucket of one group's values.
+    Inputs of at most one bucket skip the ranking and take Spark's percentile.
     """
-    [(_, bounds)] = keys.key_plans([(counts, F.col(value))], rows_per_bucket=values_per_bucket)
+    [(rows, bounds)] = keys.key_plans([(counts, F.col(value))], rows_per_bucket=values_per_bucket)
+    if rows <= values_per_bucket:
+        # Measured: every group together has at most one bucket of values, so Spark's
+        # percentile, one counter per value, stays within that bound.
+        return counts.groupBy(*group).agg(
+            F.sum(count).cast("bigint").alias("n"),
+            F.expr(f"percentile(`{value}`, 0.5, `{count}`)").alias("median"),
+        )
     if bounds:
         splits = [-math.inf] + bounds + [math.inf]
         bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_b", handleInvalid="keep").transform(counts)
@@ -180,8 +196,16 @@ def approx_median(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFra
 
 
 def median_value(df: DataFrame, column: str) -> float | None:
-    """The exact median as a driver-side scalar (one row crosses to the driver)."""
-    return exact_median(df, column).first()["median"]
+    """The exact median as a driver-side scalar (one row crosses to the driver).
+
+    The per-value counts are kept for the two jobs that read them (sizing, then
+    ranking), so the input is scanned once.
+    """
+    counts = value_counts(df, column).persist()
+    try:
+        return median_of_counts(counts).first()["median"]
+    finally:
+        counts.unpersist()
 
 
 def impute(df: DataFrame, column: str, value: float | None) -> DataFrame:
