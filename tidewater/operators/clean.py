@@ -111,12 +111,10 @@ def exact_median(df: DataFrame, column: str, values_per_bucket: int = 200_000) -
 
 def median_of_counts(counts: DataFrame, values_per_bucket: int = 200_000) -> DataFrame:
     medians = exact_medians(counts, ["_g"], "_v", "_c", values_per_bucket)
-    # A single group: the outer join keeps one row, n = 0, for an input without values.
-    return (
-        counts.sparkSession.range(1)
-        .select(F.lit(0).alias("_g"))
-        .join(medians, "_g", "left")
-        .select(F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"), "median")
+    # A single group, so at most one row; a global aggregate still yields one row,
+    # n = 0, for an input without values.
+    return medians.agg(
+        F.coalesce(F.max("n"), F.lit(0)).cast("bigint").alias("n"), F.max("median").alias("median")
     )
 
 
