@@ -111,3 +111,17 @@ def test_job_matches_statement(spark, scale, job, statement):
     root = data_root(scale)
     con = duck_for(root)
     assert_same_rows(job(spark, root), con, statement, ordered=job in ORDERED)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize(
+    "job,statement",
+    [(silver.exact_median, silver_sql.EXACT_MEDIAN), (silver.daily_version_replay, silver_sql.DAILY_VERSION_REPLAY)],
+    ids=["exact_median", "daily_version_replay"],
+)
+def test_bucketed_medians_match_statement(spark, scale, job, statement):
+    """Tiny buckets force the ranked path that large inputs take."""
+    from tests.conftest import data_root
+
+    root = data_root(scale)
+    assert_same_rows(job(spark, root, values_per_bucket=5), duck_for(root), statement)

@@ -114,8 +114,8 @@ def profile_skewness(spark: SparkSession, root: str) -> DataFrame:
     return profile.profile_skewness(typed_feed(spark, root), "max_supply")
 
 
-def exact_median(spark: SparkSession, root: str) -> DataFrame:
-    return clean.exact_median(typed_feed(spark, root), "max_supply")
+def exact_median(spark: SparkSession, root: str, values_per_bucket: int = 200_000) -> DataFrame:
+    return clean.exact_median(typed_feed(spark, root), "max_supply", values_per_bucket)
 
 
 def approx_median_max_supply(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +250,7 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     return keyed
 
 
-def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
+def daily_version_replay(spark: SparkSession, root: str, values_per_bucket: int = 200_000) -> DataFrame:
     """For each landing day d, the Silver version over every row landed by d.
 
     Counts are running sums over a per-day table (one row per day). The fill of day d
@@ -293,6 +293,7 @@ def daily_version_replay(spark: SparkSession, root: str) -> DataFrame:
         ["run_date"],
         "max_supply",
         "_total",
+        values_per_bucket,
     ).select("run_date", F.col("median").alias("max_supply_fill"))
     joined = running.join(fills, "run_date", "left")
     return joined.select(
