@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidewater.functions.json_raw import json_array_elements
 
 
-
 def envelopes(records: DataFrame) -> DataFrame:
     """One envelope line per (ingest_date, page): records as written, in array order.
 
