@@ -85,6 +85,14 @@ def test_grouped_exact_medians_match_sorting(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("values_per_bucket", [2, 200_000])
+def test_scalar_median_probe_and_ranked_path_agree(spark, values_per_bucket):
+    values = [4.0, 4.0, 4.0, 1.0, 9.0, 7.0, None, 2.0]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    assert clean.median_value(df, "x", values_per_bucket) == 4.0
+    assert clean.median_value(df.where("x < 4"), "x", values_per_bucket) == 1.5
+
+
 def test_exact_median_of_nothing(spark):
     df = spark.createDataFrame([(None,)], "x DOUBLE")
     row = clean.exact_median(df, "x", values_per_bucket=1).first()

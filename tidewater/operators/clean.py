@@ -193,15 +193,25 @@ def approx_median(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFra
     )
 
 
-def median_value(df: DataFrame, column: str) -> float | None:
+def median_value(df: DataFrame, column: str, values_per_bucket: int = 200_000) -> float | None:
     """The exact median as a driver-side scalar (one row crosses to the driver).
 
-    The per-value counts are kept for the two jobs that read them (sizing, then
-    ranking), so the input is scanned once.
+    One job answers when there are at most ``values_per_bucket`` distinct values: a
+    probe takes one more counted value than that bound, and if fewer came back the
+    probe held them all and its percentile is exact. Otherwise the probe's answer is
+    discarded and the ranked path runs over every counted value; the counts are kept
+    so the input is scanned once.
     """
     counts = value_counts(df, column).persist()
     try:
-        return median_of_counts(counts).first()["median"]
+        probe = (
+            counts.limit(values_per_bucket + 1)
+            .agg(F.count(F.lit(1)).alias("d"), F.expr("percentile(_v, 0.5, _c)").alias("median"))
+            .first()
+        )
+        if probe["d"] <= values_per_bucket:
+            return probe["median"]
+        return median_of_counts(counts, values_per_bucket).first()["median"]
     finally:
         counts.unpersist()
 
