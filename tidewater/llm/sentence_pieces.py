@@ -26,10 +26,10 @@ from tidewater.llm.texts import text_or_empty
 from tidewater.sources.tables import read_table
 
 GAP = "▁"  # how pieces write a space
-# No piece joins a letter with a following gap, nor anything with a line feed.
-WORD = regex.compile(rf"\n|{GAP}*[^{GAP}\n]+|{GAP}+")
+# No piece joins letters with other characters but leading gaps, nor anything with a line feed.
+WORD = regex.compile(rf"\n|{GAP}*[\p{{L}}\p{{M}}]+|{GAP}*[^{GAP}\n\p{{L}}\p{{M}}]+|{GAP}+")
 
-BLOCK_DOCS = 8192
+BLOCK_DOCS = 2048
 NULL_BLOCKS = 1024
 PACK_ROWS = 50_000
 
@@ -38,7 +38,8 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass
 class PieceModel:
-    pieces: list[tuple[str, int, float]]  # text, id, merge order (lowest first)
+    pieces: list[str]  # in merge order
+    piece_ids: list[int]
     byte_ids: list[int]
     hex_bytes: list[str]  # of every id; control pieces have none
     longest: int
@@ -54,15 +55,15 @@ def read_model(path: str) -> PieceModel:
     plain = rules.add_dummy_prefix and rules.escape_whitespaces and not rules.remove_extra_whitespaces and not rules.precompiled_charsmap
     if model.trainer_spec.model_type != model.trainer_spec.BPE or not model.trainer_spec.byte_fallback or not plain:
         raise ValueError(f"not a BPE model with byte fallback and plain text: {path}")
-    pieces = [(p.piece, i, -p.score) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL]
+    normal = sorted((-p.score, i, p.piece) for i, p in enumerate(model.pieces) if p.type == kinds.NORMAL)
+    pieces, ids = [text for _, _, text in normal], [i for _, i, _ in normal]
     other = {p.type for p in model.pieces} - {kinds.NORMAL, kinds.BYTE, kinds.CONTROL, kinds.UNKNOWN}
-    if other or any(WORD.fullmatch(text) is None for text, _, _ in pieces):
+    if other or any(WORD.fullmatch(text) is None for text in pieces):
         raise ValueError(f"pieces that span words or are matched before merging: {path}")
     byte_of = {i: int(p.piece[3:5], 16) for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
-    texts = {i: text.encode().hex() for text, i, _ in pieces} | {i: f"{b:02x}" for i, b in byte_of.items()}
-    return PieceModel(
-        pieces, sorted(byte_of, key=byte_of.get), [texts.get(i, "") for i in range(len(model.pieces))], max(len(text) for text, _, _ in pieces)
-    )
+    texts = {i: text.encode().hex() for text, i in zip(pieces, ids)} | {i: f"{b:02x}" for i, b in byte_of.items()}
+    hexes = [texts.get(i, "") for i in range(len(model.pieces))]
+    return PieceModel(pieces, ids, sorted(byte_of, key=byte_of.get), hexes, max(map(len, pieces)))
 
 
 def words_of(text: str | None) -> list[str]:
@@ -97,38 +98,46 @@ def _distinct_words(batches: Batches) -> Batches:
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids``, the pieces of each distinct ``word``.
+    """``word, ids`` for rows of distinct words: the ids of their pieces.
 
     A byte string marks with 1 where pieces begin and end; at first that is everywhere.
     Candidates come in merge order, then from left to right. One whose two ends still
     stand takes the marks between them away. A character without a piece becomes its bytes.
+
+    A candidate is one number, in order: its rank (24 bits), start (32) and length (8).
     """
-    pieces = words.sparkSession.createDataFrame(model.pieces, "piece string, id int, rank double")
+    no_piece = (1 << 23) - 1
+    pieces = words.sparkSession.createDataFrame(list(enumerate(model.pieces)), "rank bigint, piece string")
     spans = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
+        words.select("word")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
         .withColumn("len", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.char_length("word") - F.col("start") + 1))))
         .withColumn("piece", F.expr("substring(word, start, len)"))
     )
     # The table of pieces has the size of the model file, whatever the corpus.
     lattice = (
         spans.join(F.broadcast(pieces), "piece", "left")
-        .where("id is not null or len = 1")
-        .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "start", "len", "id"))).alias("edges"))
+        .where("rank is not null or len = 1")
+        .select("word", F.expr(f"shiftleft(coalesce(rank, {no_piece}L), 40) + shiftleft(cast(start as bigint), 8) + len").alias("edge"))
+        .groupBy("word")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
-    inner = "substring(X'" + "00" * model.longest + "', 1, e.len - 1)"
-    ends = "substring(marks, e.start, 1) = X'01' and substring(marks, e.start + e.len, 1) = X'01'"
-    byte_ids = f"array({', '.join(map(str, model.byte_ids))})"
-    character = "cast(substring(word, e.start, 1) as binary)"
-    as_bytes = f"transform(sequence(1, octet_length({character})), i -> {byte_ids}[cast(conv(hex(substring({character}, i, 1)), 16, 10) as int)])"
+    start, length, rank = "cast(shiftright(e, 8) & 4294967295 as int)", "cast(e & 255 as int)", "cast(shiftright(e, 40) as int)"
+    inner = f"substring(X'{'00' * model.longest}', 1, {length} - 1)"
+    ends = f"substring(marks, {start}, 1) = X'01' and substring(marks, {start} + {length}, 1) = X'01'"
+    character = "cast(substring(word, cast(shiftright(p, 24) as int), 1) as binary)"
+    look_up = lambda numbers, at: f"cast(split('{','.join(map(str, numbers))}', ',')[{at}] as int)"
+    byte = look_up(model.byte_ids, f"cast(conv(hex(substring({character}, i, 1)), 16, 10) as int)")
+    as_bytes = f"transform(sequence(1, octet_length({character})), i -> {byte})"
+    ids = f"if(p & 16777215 = {no_piece}, {as_bytes}, array({look_up(model.piece_ids, 'cast(p & 16777215 as int)')}))"
     return (
         lattice.withColumn("marks", F.expr(
             "aggregate(edges, cast(repeat('\u0001', char_length(word) + 1) as binary), (marks, e) -> "
-            f"if(e.len > 1 and {ends}, overlay(marks placing {inner} from e.start + 1), marks))"
+            f"if({length} > 1 and {ends}, overlay(marks placing {inner} from {start} + 1), marks))"
         ))
-        .withColumn("edges", F.expr(f"filter(edges, e -> {ends} and (e.len = 1 or substring(marks, e.start + 1, e.len - 1) = {inner}))"))
-        .withColumn("edges", F.expr("array_sort(edges, (a, b) -> a.start - b.start)"))
-        .select(*words.columns, F.expr(f"flatten(transform(edges, e -> if(e.id is null, {as_bytes}, array(e.id))))").alias("ids"))
+        .withColumn("edges", F.expr(f"filter(edges, e -> {ends} and ({length} = 1 or substring(marks, {start} + 1, {length} - 1) = {inner}))"))
+        .withColumn("places", F.expr(f"sort_array(transform(edges, e -> shiftleft(cast({start} as bigint), 24) + {rank}))"))
+        .select("word", F.expr(f"flatten(transform(places, p -> {ids}))").alias("ids"))
     )
 
 
@@ -186,7 +195,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     )
     words = rows.select("block", "text").mapInArrow(_distinct_words, "word string, block bigint")
     words = words.groupBy("word").agg(F.collect_set("block").alias("blocks"))
-    used = encode_words(words, model).select(F.explode("blocks").alias("block"), "word", "ids").sortWithinPartitions("block")
+    codes = encode_words(words, model)
+    used = words.join(codes, "word").select(F.explode("blocks").alias("block"), "word", "ids").sortWithinPartitions("block")
     packed = "block bigint, rows binary"
     return (
         rows.mapInArrow(_packed, packed).groupBy("block")
