@@ -278,6 +278,15 @@ def _blocks(size: str) -> Column:
     return F.ceil(F.col(size) / BLOCK_GRAMS)
 
 
+def _across_blocks(members: DataFrame, apart: DataFrame) -> DataFrame:
+    """Routes that bring the sets ``apart``, in chunks of bounded size, to every block of their group."""
+    chunks = apart.groupBy("leader").agg(F.sum("n").alias("grams")).select("leader", _blocks("grams").alias("chunks"))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    columns = ["leader", "block", "chunk", "set_id", "common", "id"]
+    probes = apart.join(chunks, "leader").withColumn("chunk", F.pmod(F.xxhash64("set_id"), "chunks")).withColumn("block", every("blocks"))
+    return probes.select(columns).unionByName(members.join(chunks, "leader").withColumn("chunk", every("chunks")).select(columns))
+
+
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id`` for each row.
 
@@ -317,16 +326,11 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # Second pass, for groups of several blocks: what the common set doesn't reach meets every block.
     cut = routes.where("blocks > 1").drop("common").withColumn("common", F.lit(False))
     apart = inside.where("apart").select("leader", F.col("a").alias("set_id")).distinct()
-    apart = cut.join(apart, ["leader", "set_id"])
-    chunks = apart.groupBy("leader").agg(F.sum("n").alias("grams")).select("leader", _blocks("grams").alias("chunks"))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-    columns = ["leader", "block", "chunk", "set_id", "common", "id"]
-    probes = apart.join(chunks, "leader").withColumn("chunk", F.pmod(F.xxhash64("set_id"), "chunks")).withColumn("block", every("blocks"))
-    members = cut.join(chunks, "leader").withColumn("chunk", every("chunks"))
-    across = _links(texts, probes.select(columns).unionByName(members.select(columns)))
+    apart = stored(cut.join(apart, ["leader", "set_id"]), "apart")
+    links = inside if apart.isEmpty() else inside.unionByName(_links(texts, _across_blocks(cut, apart)))
 
     ids = sets.select("set_id", "id")
-    links = inside.unionByName(across).where("a <> b").select("a", "b")
+    links = links.where("a <> b").select("a", "b")
     for end in ("a", "b"):
         links = links.join(ids.select(F.col("set_id").alias(end), F.col("id").alias(f"{end}_id")), end)
     components = connected_components(links.select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
