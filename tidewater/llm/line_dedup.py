@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.intermediate import stored
 from tidewater.llm.texts import SPACES, lower_ascii, text_or_empty
 from tidewater.sources.tables import read_table
 
@@ -28,14 +29,15 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> Data
     ``dropped`` is a sparse bitmap: for each run of 64 lines that loses any, its number
     and 64 bits.
     """
-    keys = (
+    hashed = (
         docs.select("id", "version", F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
         .select("id", "version", "pos", lower_ascii(F.btrim("line", F.lit(SPACES))).alias("key"))
         .where(F.char_length("key") >= min_chars)
         .select("id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
         .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)))
-        .repartitionByRange("h1", "slice")
     )
+    lines = stored(hashed, "line-hashes")
+    keys = lines.repartitionByRange("h1", "slice")
     in_order = Window.partitionBy("h1", "h2", "slice").orderBy(F.desc_nulls_last("id"), "pos")
     first_of_doc = F.row_number().over(in_order).eqNullSafe(1) | ~F.col("id").eqNullSafe(F.lag("id").over(in_order))
     holders = (
@@ -47,7 +49,7 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> Data
         .where(F.col("docs") >= min_docs)
     )
     return (
-        keys.join(holders, ["h1", "h2"])
+        lines.join(holders, ["h1", "h2"])
         .where(~F.col("id").eqNullSafe(F.col("last")))
         .repartition("id", "version")
         .groupBy("id", "version", F.expr(f"pos div {WORD_BITS}").cast("int").alias("word"))
