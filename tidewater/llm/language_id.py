@@ -16,6 +16,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidewater.sources.tables import read_table
 
@@ -150,23 +151,23 @@ def fit_filters(labelled: DataFrame) -> LanguageFilters:
     )
 
 
-def predict_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, lang_pred, score`` for each row.
+def predict_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
+    """All rows and columns of ``docs`` with ``lang_pred`` and ``score``, which replace columns of these names.
 
     Texts that are null or have no letter are ``und`` with score 0, as is every text if
     nothing was learnt. The score is the share of the text's n-grams that the language
     has. Equal shares go to the language with more training documents.
     """
     model = docs.sparkSession.sparkContext.broadcast(filters)
+    docs = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = model.value.predict(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(scores)], ["id", "lang_pred", "score"])
+            names, scores = model.value.predict(batch.column(text_col).to_pylist())
+            columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())]))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -183,6 +184,6 @@ def filters_of_documents(docs: DataFrame) -> LanguageFilters:
 def languages_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, predicted from its text alone."""
     docs = read_table(spark, root, "documents")
-    return predict_languages(docs, filters_of_documents(docs)).select(
+    return predict_languages(docs.select("doc_id", "text"), filters_of_documents(docs)).select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )

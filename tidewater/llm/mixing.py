@@ -24,6 +24,7 @@ BLOCK_WORDS = 128
 OUTPUT_SHARDS = 64
 STREAM_PARTS = 1024
 SLOTS_PER_ROW = 65_536
+SLOTS_PER_TASK = 1_000_000
 
 
 def source_targets(sizes: dict[str | None, int], weights: list[float], share: float, most: float) -> dict[str | None, float]:
@@ -88,7 +89,9 @@ def mixture_slots(spark: SparkSession, blocks: dict[int, int], draws: dict[int,
                 rows.append((shard, source, blocks[source], first, first + taken - 1))
                 first += taken
     plan = spark.createDataFrame(rows, "shard int, source_no int, blocks bigint, first bigint, last bigint")
-    runs = plan.withColumn("first", F.explode(F.sequence("first", "last", F.lit(SLOTS_PER_ROW)))).repartition("shard", "source_no", "first")
+    runs = plan.withColumn("first", F.explode(F.sequence("first", "last", F.lit(SLOTS_PER_ROW))))
+    # A fixed count: few rows go in, but each becomes thousands of slots.
+    runs = runs.repartition(1 + sum(draws.values()) // SLOTS_PER_TASK, "shard", "source_no", "first")
     slots = runs.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("last"), F.col("first") + SLOTS_PER_ROW - 1))))
     return slots.select("shard", "source_no", "slot", _block_of_slot("slot", "blocks", "source_no").alias("block"))
 
@@ -158,13 +161,34 @@ def mix_sources(
     kept = ["id", "version", "size", "source_size", "target"]
     piece = F.when(F.col("times").isNotNull(), F.struct("first", "words", "times"))
     return (
-        placed.join(times, ["source_no", "block"], "left")
+        # Without the hint, Spark takes the slots for as few as the rows they are made from.
+        placed.join(times.hint("merge"), ["source_no", "block"], "left")
         .groupBy(*part, "row", *kept)
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(*kept, "pieces")
     )
 
 
+def take_mixture(docs: DataFrame, weights: list[float], share: float, most: int = 2) -> DataFrame:
+    """``docs`` cut to what the mixture takes, with columns ``doc_id, text, source`` and others as they are.
+
+    A document of which some words are taken twice has a second row with those words.
+    Documents of which nothing is taken have no row.
+    """
+    pieces = mix_sources(docs, weights, share, most).select(F.col("id").alias("mixed_id"), F.col("version").alias("mixed_version"), "pieces")
+    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64("text") == F.col("mixed_version"))
+    words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
+    parts = F.filter("pieces", lambda p: p["times"] >= F.col("turn"))
+    taken = F.array_join(F.flatten(F.transform(parts, lambda p: F.slice("words", p["first"].cast("int") + 1, p["words"].cast("int")))), "")
+    return (
+        docs.join(pieces.dropDuplicates(["mixed_id", "mixed_version"]).where(F.size("pieces") > 0), same)
+        .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.array_max(F.col("pieces.times")))))
+        .withColumn("words", words)
+        .withColumn("text", taken)
+        .select(docs.columns)
+    )
+
+
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mixture of 150% of the corpus, sources weighted 3:1:2, takes of each document."""
     taken = F.aggregate("pieces", F.lit(0).cast("bigint"), lambda n, piece: n + piece["words"] * piece["times"])
