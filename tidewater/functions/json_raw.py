@@ -60,12 +60,17 @@ def _encode(value: object) -> str:
     return "{" + ",".join(json.dumps(k, ensure_ascii=False) + ":" + _encode(v) for k, v in value.items()) + "}"
 
 
+def _reject_constant(name: str) -> None:
+    """NaN and the infinities are no JSON, though Python reads them."""
+    raise ValueError(name)
+
+
 def array_element_texts(text: str | None) -> list[str] | None:
     """Source text of each element of a top-level JSON array; None unless ``text`` is
     a valid JSON array."""
     if text is None:
         return None
-    decoder = json.JSONDecoder()
+    decoder = json.JSONDecoder(parse_constant=_reject_constant)
     try:
         i = 0
         n = len(text)

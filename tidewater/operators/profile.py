@@ -18,7 +18,7 @@ def sample_skewness(column: str) -> Column:
 
     NULL when fewer than 3 values; 0 when all values are equal.
     """
-    n = F.count(column)
+    n = F.count(column).cast("double")  # n * (n - 1) exceeds BIGINT from 3 billion values on
     g1 = F.skewness(column)
     adjusted = g1 * F.sqrt(n * (n - 1)) / (n - 2)
     return (

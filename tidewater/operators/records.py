@@ -28,8 +28,14 @@ class ColumnNameCollisionError(RuntimeError):
 
 
 def decode_envelope(body: Column | str) -> Column:
+    """The envelope in ``body``; raises unless the body is exactly one valid document."""
     col = F.col(body) if isinstance(body, str) else body
-    return F.from_json(col, ENVELOPE_SCHEMA, {"mode": "FAILFAST"})
+    # As an array, text after the document, a second document and an empty body show.
+    documents = F.from_json(F.concat(F.lit("["), col, F.lit("]")), f"array<{ENVELOPE_SCHEMA}>", {"mode": "FAILFAST"})
+    only = lambda found: F.when(F.size(found) == 1, found[0]).when(
+        found.isNotNull(), F.raise_error(F.lit("a Bronze body must hold exactly one document"))
+    )
+    return F.transform(F.array(documents), only)[0]
 
 
 def document_records(docs: DataFrame, keep: list[str] = ["path"]) -> DataFrame:

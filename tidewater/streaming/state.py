@@ -77,12 +77,12 @@ def latest_coin_updates(typed: DataFrame) -> DataFrame:
 def heatmap_updates(typed: DataFrame) -> DataFrame:
     """Per coin and UTC day, the running sum and count of 24-hour changes.
 
-    The sum is kept as an exact decimal, so the mean does not depend on how the rows
-    were split into micro-batches.
+    The sum is a DOUBLE, as the values are; the split into micro-batches can change its
+    last digits.
     """
     rows = coin_rows(typed).where(F.col("price_change_percentage_24h").isNotNull())
     return rows.groupBy("id", F.to_date("last_updated").alias("date")).agg(
-        F.sum(F.col("price_change_percentage_24h").cast("decimal(38,18)")).alias("change_sum"),
+        F.sum("price_change_percentage_24h").alias("change_sum"),
         F.count(F.lit(1)).alias("snapshots"),
     )
 
