@@ -1,10 +1,11 @@
 """Encoding and decoding with a SentencePiece BPE model, as relations.
 
-1. The distinct words of the corpus, each with the blocks of documents that use it.
-2. Their lattices: all substrings of bounded length, joined to the table of pieces and
-   grouped by word.
+1. Documents are cut into words once: a block of documents keeps a list of its distinct
+   words and, for every document, the places of its words in that list.
+2. The lattice of each distinct word of the corpus: all substrings of bounded length,
+   joined to the table of pieces and grouped by word.
 3. A fold over each lattice in order of merge priority joins what the model joins.
-4. Every block of documents gets the words it uses and looks them up.
+4. Every block gets the pieces of its words, and its documents look them up by place.
 
 Decoding maps ids back to the bytes of their pieces.
 """
@@ -12,26 +13,29 @@ Decoding maps ids back to the bytes of their pieces.
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
-import regex
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from tidewater.llm.texts import text_or_empty
+from tidewater.llm.intermediate import stored
 from tidewater.sources.tables import read_table
 
 GAP = "▁"  # how pieces write a space
 # No piece joins letters with other characters but leading gaps, nor anything with a line feed.
-WORD = regex.compile(rf"\n|{GAP}*[\p{{L}}\p{{M}}]+|{GAP}*[^{GAP}\n\p{{L}}\p{{M}}]+|{GAP}+")
+WORD = re.compile(rf"\n|{GAP}*[^\W\d_¹²³]+|{GAP}*(?:[^\w{GAP}\n]|[\d_¹²³])+|{GAP}+")
 
-BLOCK_DOCS = 2048
-NULL_BLOCKS = 1024
-PACK_ROWS = 50_000
+# A block ends with the document that brings it to so many words, a part of it likewise.
+BLOCK_WORDS = 1 << 21
+PART_WORDS = 1 << 17
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -70,31 +74,42 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(GAP + text.replace(" ", GAP)) if text else []
 
 
-def _by_block(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
-    start = 0
-    for block, rows in groupby(batch.column("block").to_pylist()):
-        count = len(list(rows))
-        yield block, batch.slice(start, count)
-        start += count
+BLOCKS = "block bigint, words array<string>, ids array<bigint>, sizes array<int>, places binary"
 
 
-def _distinct_words(batches: Batches) -> Batches:
-    """``word, block`` once for each run of documents of a block."""
-    block, words = None, set()
+def _blocks(batches: Batches) -> Batches:
+    """Parts of blocks (``ids``, ``sizes`` in words, ``places``), then the ``words`` of each block."""
+    schema = pa.schema({"block": pa.int64(), "words": pa.list_(pa.string()), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "places": pa.binary()})
+    block = TaskContext.get().partitionId() << 32
+    compress = zstandard.ZstdCompressor().compress
+    place: defaultdict[str, int] = defaultdict()
+    ids, sizes, places, filled = [], [], [], 0
 
-    def rows() -> Batches:
-        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array([block] * len(words), pa.int64())], ["word", "block"])
+    def row(**values: object) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"block": block, **values}], schema)
 
+    def part() -> pa.RecordBatch:
+        return row(ids=ids, sizes=sizes, places=compress(np.array(places, np.int32).tobytes()))
+
+    place.default_factory = place.__len__
     for batch in batches:
-        for found, part in _by_block(batch):
-            if found != block:
-                if words:
-                    yield from rows()
-                block, words = found, set()
-            for text in part.column("text").to_pylist():
-                words.update(words_of(text))
-    if words:
-        yield from rows()
+        for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
+            before = len(places)
+            places.extend(map(place.__getitem__, words_of(text.as_py())))
+            ids.append(doc)
+            sizes.append(len(places) - before)
+            if len(places) + len(ids) >= PART_WORDS:
+                yield part()
+                filled += len(places) + len(ids)
+                ids, sizes, places = [], [], []
+            if filled >= BLOCK_WORDS:
+                yield row(words=list(place))
+                block, filled = block + 1, 0
+                place.clear()
+    if ids:
+        yield part()
+    if place:
+        yield row(words=list(place))
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
@@ -141,66 +156,37 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     )
 
 
-def _packed(batches: Batches) -> Batches:
-    """Rows of a block as one compressed value, to be dealt out by block."""
-    for batch in batches:
-        for block, part in _by_block(batch):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-                writer.write_batch(pa.RecordBatch.from_pydict(part.to_pydict(), part.schema))
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int64()), "rows": [sink.getvalue().to_pybytes()]})
-
-
-def _unpacked(packs: pa.Table) -> Iterator[pa.Table]:
-    for pack in packs.column("rows"):
-        yield pa.ipc.open_stream(pack.as_py()).read_all()
-
-
-def _encode_block(docs: pa.Table, words: pa.Table) -> pa.Table:
-    codes: dict[str, list[int]] = {}
-    for part in _unpacked(words):
-        codes.update(zip(part.column("word").to_pylist(), part.column("ids").to_pylist()))
-    ids, encoded = [], []
-    for part in _unpacked(docs):
-        ids += part.column("id").to_pylist()
-        for text in part.column("text").to_pylist():
-            own: list[int] = []
-            for word in words_of(text):
-                own += codes[word]
-            encoded.append(pa.array(own, pa.int32()))
-    offsets = pa.array([0, *_running(map(len, encoded))], pa.int32())
-    values = pa.concat_arrays(encoded) if encoded else pa.array([], pa.int32())
-    return pa.table({"id": pa.array(ids, pa.int64()), "ids": pa.ListArray.from_arrays(offsets, values)})
-
-
-def _running(lengths: Iterator[int]) -> Iterator[int]:
-    total = 0
-    for length in lengths:
-        total += length
-        yield total
+def _encode_block(parts: pa.Table, words: pa.Table) -> pa.Table:
+    """The ids of every document, put together from those of the block's words."""
+    order = np.argsort(words.column("place").to_numpy())
+    pieces = words.column("ids").combine_chunks()
+    pieces = pieces if isinstance(pieces, pa.ListArray) else pa.concat_arrays(pieces.chunks)
+    bounds, codes = pieces.offsets.to_numpy(), pieces.values.to_numpy()
+    starts, lengths = bounds[:-1][order], np.diff(bounds)[order]
+    decompress = zstandard.ZstdDecompressor().decompress
+    tables = []
+    for part in parts.select(["ids", "sizes", "places"]).to_pylist():
+        places = np.frombuffer(decompress(part["places"]), np.int32)
+        ends = np.concatenate([[0], np.cumsum(lengths[places])]).astype(np.int64)
+        shift = np.repeat(starts[places] - ends[:-1], lengths[places])
+        own = codes[shift + np.arange(ends[-1])]
+        offsets = ends[np.concatenate([[0], np.cumsum(part["sizes"])])].astype(np.int32)
+        tables.append(pa.table({"id": pa.array(part["ids"], pa.int64()), "ids": pa.ListArray.from_arrays(offsets, pa.array(own, pa.int32()))}))
+    return pa.concat_tables(tables)
 
 
 def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, ids`` for each row: the pieces of its text, without begin or end marks.
 
     Null and empty texts have no pieces. Rows that repeat an id are encoded one by one.
-    Documents with neighbouring ids form a block; those without an id are spread by text.
     """
-    text = F.col(text_col)
-    near = F.floor(F.col(id_col) / BLOCK_DOCS)
-    rows = docs.select(
-        F.coalesce(near, -1 - F.pmod(F.xxhash64(text), F.lit(NULL_BLOCKS))).cast("bigint").alias("block"),
-        F.col(id_col).cast("bigint").alias("id"),
-        text.alias("text"),
-    )
-    words = rows.select("block", "text").mapInArrow(_distinct_words, "word string, block bigint")
-    words = words.groupBy("word").agg(F.collect_set("block").alias("blocks"))
-    codes = encode_words(words, model)
-    used = words.join(codes, "word").select(F.explode("blocks").alias("block"), "word", "ids").sortWithinPartitions("block")
-    packed = "block bigint, rows binary"
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    blocks = stored(rows.mapInArrow(_blocks, BLOCKS), "word-blocks")
+    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    used = words.join(encode_words(words.select("word").distinct(), model), "word").select(F.col("block").alias("word_block"), "place", "ids")
+    parts = blocks.where("places is not null").select("block", "ids", "sizes", "places")
     return (
-        rows.mapInArrow(_packed, packed).groupBy("block")
-        .cogroup(used.mapInArrow(_packed, packed).groupBy("block"))
+        parts.groupBy("block").cogroup(used.groupBy("word_block"))
         .applyInArrow(_encode_block, "id bigint, ids array<int>")
         .withColumnRenamed("id", id_col)
     )
