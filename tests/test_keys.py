@@ -17,7 +17,7 @@ def test_dense_keys_equal_global_numbering_under_any_partitioning(spark):
     }
     lead = lead_nulls_last(F.col("seq"), F.col("ts"))
     for parts in (1, 7, 31):
-        keyed, n = dense_keys(df.repartition(parts), order, lead, "k", max_buckets=16, rows_per_bucket=50)
+        keyed, n = dense_keys(df.repartition(parts), order, lead, "k", rows_per_bucket=50)
         got = {r["id"]: r["k"] for r in keyed.select("id", "k").collect()}
         assert n == 3000
         assert got == expected

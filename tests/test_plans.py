@@ -31,7 +31,7 @@ def test_filters_and_columns_reach_the_scan(spark):
 
 def test_many_buckets_rank_per_bucket_not_globally(spark):
     df = spark.range(5000).select((F.col("id") % 997).alias("a"), F.col("id").alias("b"))
-    keyed, n = dense_keys(df, [F.col("a"), F.col("b")], F.col("a").cast("double"), "k", max_buckets=8, rows_per_bucket=100)
+    keyed, n = dense_keys(df, [F.col("a"), F.col("b")], F.col("a").cast("double"), "k", rows_per_bucket=100)
     text = plan_text(keyed)
     assert n == 5000
     windows = [line for line in text.splitlines() if "row_number()" in line]

@@ -8,10 +8,8 @@ missing value; stamp the run's collection time.
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -131,50 +129,41 @@ def exact_medians(
     (group, bucket) are small (groups x buckets rows) and give each bucket's offset in
     its group; a running count inside each (group, bucket) then gives the rank range
     every value covers. No task holds more than one bucket of one group's values.
-    Inputs of at most one bucket skip the ranking and take Spark's percentile.
     """
-    [(rows, bounds)] = keys.key_plans([(counts, F.col(value))], rows_per_bucket=values_per_bucket)
-    if rows <= values_per_bucket:
-        # Measured: every group together has at most one bucket of values, so Spark's
-        # percentile, one counter per value, stays within that bound.
-        return counts.groupBy(*group).agg(
-            F.sum(count).cast("bigint").alias("n"),
-            F.expr(f"percentile(`{value}`, 0.5, `{count}`)").alias("median"),
-        )
-    if bounds:
-        splits = [-math.inf] + bounds + [math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol=value, outputCol="_b", handleInvalid="keep").transform(counts)
-    else:
-        bucketed = counts.withColumn("_b", F.lit(0.0))
+    [(_, bounds)] = keys.key_plans([(counts, F.col(value))], rows_per_bucket=values_per_bucket)
+    bucketed = keys.into_buckets(counts, F.col(value), bounds, "_b")
+    offsets = bucket_offsets(bucketed.groupBy(*group, "_b").agg(F.sum(count).alias("_rows")), group)
+    return middle_values(bucketed.join(offsets, [*group, "_b"]), group, value, count)
+
+
+def bucket_offsets(sizes: DataFrame, group: list[str]) -> DataFrame:
+    """(group..., _b, _rows) with ``_offset``, the rows in earlier buckets, and ``_n``, all rows."""
     earlier = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        bucketed.groupBy(*group, "_b")
-        .agg(F.sum(count).alias("_rows"))
-        .select(
-            *group,
-            "_b",
-            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
-            F.sum("_rows").over(Window.partitionBy(*group)).alias("_n"),
-        )
-    )
+    return sizes.withColumns({
+        "_offset": F.coalesce(F.sum("_rows").over(earlier), F.lit(0)),
+        "_n": F.sum("_rows").over(Window.partitionBy(*group)),
+    })
+
+
+def middle_ranks() -> tuple[Column, Column]:
+    """The 0-based ranks of the middle pair of ``_n`` values; one rank twice where ``_n`` is odd."""
+    return F.floor((F.col("_n") - 1) / 2), F.ceil((F.col("_n") - 1) / 2)
+
+
+def covers(start: Column, count: Column, rank: Column) -> Column:
+    """Whether ``count`` ranks from ``start`` on include ``rank``."""
+    return (start <= rank) & (start + count > rank)
+
+
+def middle_values(rows: DataFrame, group: list[str], value: str, count: str) -> DataFrame:
+    """The median per group of counted values that carry their bucket's offset."""
     before = Window.partitionBy(*group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.join(offsets, [*group, "_b"]).withColumn(
-        "_start", F.col("_offset") + F.coalesce(F.sum(count).over(before), F.lit(0))
-    )
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.ceil((F.col("_n") - 1) / 2)
-
-    def covers(rank: Column) -> Column:
-        return (F.col("_start") <= rank) & (F.col("_start") + F.col(count) > rank)
-
-    picked = (
-        ranked.where(covers(lo) | covers(hi))
-        .groupBy(*group)
-        .agg(
-            F.max("_n").alias("n"),
-            F.max(F.when(covers(lo), F.col(value))).alias("_lo"),
-            F.max(F.when(covers(hi), F.col(value))).alias("_hi"),
-        )
+    ranked = rows.withColumn("_start", F.col("_offset") + F.coalesce(F.sum(count).over(before), F.lit(0)))
+    lower, upper = (covers(F.col("_start"), F.col(count), rank) for rank in middle_ranks())
+    picked = ranked.where(lower | upper).groupBy(*group).agg(
+        F.max("_n").alias("n"),
+        F.max(F.when(lower, F.col(value))).alias("_lo"),
+        F.max(F.when(upper, F.col(value))).alias("_hi"),
     )
     return picked.select(
         *group,
@@ -194,23 +183,9 @@ def approx_median(df: DataFrame, column: str, accuracy: int = 10_000) -> DataFra
 
 
 def median_value(df: DataFrame, column: str, values_per_bucket: int = 200_000) -> float | None:
-    """The exact median as a driver-side scalar (one row crosses to the driver).
-
-    One job answers when there are at most ``values_per_bucket`` distinct values: a
-    probe takes one more counted value than that bound, and if fewer came back the
-    probe held them all and its percentile is exact. Otherwise the probe's answer is
-    discarded and the ranked path runs over every counted value; the counts are kept
-    so the input is scanned once.
-    """
+    """The exact median as a driver-side scalar; the counts are kept so the input is scanned once."""
     counts = value_counts(df, column).persist()
     try:
-        probe = (
-            counts.limit(values_per_bucket + 1)
-            .agg(F.count(F.lit(1)).alias("d"), F.expr("percentile(_v, 0.5, _c)").alias("median"))
-            .first()
-        )
-        if probe["d"] <= values_per_bucket:
-            return probe["median"]
         return median_of_counts(counts, values_per_bucket).first()["median"]
     finally:
         counts.unpersist()

@@ -3,8 +3,8 @@
 A global ``row_number()`` moves every row into one task. Instead, rows are split into
 ordered buckets by approximate quantiles of a numeric *lead* (a value that never
 decreases along the requested order), numbered inside each bucket, and shifted by the
-number of rows in earlier buckets. The offsets table has one row per bucket, so its
-size is bounded by the bucket count, and broadcasting it is safe. The result does not
+number of rows in earlier buckets. The number of buckets follows from the number of
+rows. The result does not
 depend on partitioning: it equals the global numbering.
 """
 
@@ -48,93 +48,70 @@ def lead_timestamp(ts: Column) -> Column:
     return F.unix_micros(ts).cast("double")
 
 
-def key_plans(
-    inputs: list[tuple[DataFrame, Column]],
-    max_buckets: int | None = None,
-    rows_per_bucket: int = 200_000,
-) -> list[tuple[int, list[float]]]:
-    """Row count and bucket bounds for each (rows, lead) input, in one pass.
+def key_plans(inputs: list[tuple[DataFrame, Column]], rows_per_bucket: int = 200_000) -> list[tuple[int, list[float]]]:
+    """Row count and bucket bounds for each (rows, lead) input.
 
-    The inputs are tagged and combined so a single aggregate job measures them all;
-    only ``max_buckets`` quantiles per input reach the driver.
+    One job counts all inputs. The counts give the number of buckets, whose bounds a
+    second job finds where more than one bucket is needed.
     """
-    spark = inputs[0][0].sparkSession
-    if max_buckets is None:
-        max_buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    fractions = [i / max_buckets for i in range(1, max_buckets)]
     tagged = None
     for i, (df, lead) in enumerate(inputs):
         part = df.select(F.lit(i).alias("_input"), lead.cast("double").alias("_lead"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    stats = {
-        r["_input"]: r
-        for r in tagged.groupBy("_input")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            (F.percentile_approx("_lead", fractions, 1000) if fractions else F.array()).alias("q"),
-        )
-        .collect()
-    }
+    sizes = dict(tagged.groupBy("_input").count().collect())
+    buckets = {i: math.ceil(n / rows_per_bucket) for i, n in sizes.items()}
+    most = max(buckets.values(), default=1)
+    quantiles: dict[int, list[float]] = {}
+    if most > 1:
+        fractions = [i / most for i in range(1, most)]
+        quantiles = dict(tagged.groupBy("_input").agg(F.percentile_approx("_lead", fractions, max(1000, 10 * most))).collect())
     plans = []
     for i in range(len(inputs)):
-        row = stats.get(i)
-        n = row["n"] if row else 0
-        q = row["q"] if row else []
-        buckets = max(1, min(max_buckets, math.ceil(n / rows_per_bucket))) if n else 1
-        bounds: list[float] = []
-        if buckets > 1 and q:
-            step = len(q) / buckets
-            picked = [q[min(len(q) - 1, int(round(step * j)) - 1)] for j in range(1, buckets)]
-            bounds = sorted({float(x) for x in picked if x is not None and math.isfinite(x)})
-        plans.append((n, bounds))
+        found, wanted = quantiles.get(i) or [], buckets.get(i, 1)
+        picked = [found[round(most * j / wanted) - 1] for j in range(1, wanted)] if found else []
+        plans.append((sizes.get(i, 0), sorted({float(x) for x in picked if math.isfinite(x)})))
     return plans
 
 
-def apply_keys(df: DataFrame, order: list[Column], lead: Column, key: str, bounds: list[float]) -> DataFrame:
-    """Number ``df`` 1..N along ``order`` using bucket ``bounds`` from ``key_plans``."""
+def into_buckets(df: DataFrame, lead: Column, bounds: list[float], bucket: str) -> DataFrame:
+    """Add the number of the bucket that ``lead`` falls into; without bounds there is one."""
     if not bounds:
-        # One bucket: at most ``rows_per_bucket`` rows (or a single-bucket setting), so
-        # one ranking task is bounded and no offsets are needed.
-        return df.withColumn(key, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    splits = [-math.inf] + bounds + [math.inf]
-    bucketed = (
-        Bucketizer(splits=splits, inputCol="_lead", outputCol="_bucket", handleInvalid="keep")
-        .transform(df.withColumn("_lead", lead.cast("double")))
-        .drop("_lead")
-    )
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    # One row per bucket: a bounded table, so the running total may run in one task.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    numbered = bucketed.join(F.broadcast(offsets), "_bucket").withColumn(
-        key,
-        (F.col("_offset") + F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))).cast("bigint"),
+        return df.withColumn(bucket, F.lit(0.0))
+    cutter = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="_lead", outputCol=bucket, handleInvalid="keep")
+    return cutter.transform(df.withColumn("_lead", lead.cast("double"))).drop("_lead")
+
+
+def apply_keys(
+    df: DataFrame, order: list[Column], lead: Column, key: str, bounds: list[float], weight: Column | None = None
+) -> DataFrame:
+    """Number ``df`` 1..N along ``order`` using bucket ``bounds`` from ``key_plans``.
+
+    With ``weight``, a row's key is the sum of the weights up to and including its own.
+    """
+    bucketed = into_buckets(df.withColumn("_weight", F.lit(1) if weight is None else weight), lead, bounds, "_bucket")
+    # One row per bucket: the running total may run in one task.
+    earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucketed.groupBy("_bucket").agg(F.sum("_weight").alias("_total")).select(
+        "_bucket", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset")
     )
-    return numbered.drop("_bucket", "_offset")
+    upto = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    place = (F.row_number() if weight is None else F.sum("_weight")).over(upto)
+    numbered = bucketed.join(offsets, "_bucket").withColumn(key, (F.col("_offset") + place).cast("bigint"))
+    return numbered.drop("_bucket", "_offset", "_weight")
 
 
 def dense_keys(
-    df: DataFrame,
-    order: list[Column],
-    lead: Column,
-    key: str,
-    max_buckets: int | None = None,
-    rows_per_bucket: int = 200_000,
+    df: DataFrame, order: list[Column], lead: Column, key: str, rows_per_bucket: int = 200_000, weight: Column | None = None
 ) -> tuple[DataFrame, int]:
-    """Add ``key`` numbering the rows of ``df`` 1..N in ``order``.
+    """Add ``key`` numbering the rows of ``df`` 1..N in ``order``, or summing ``weight``.
 
     ``order`` must be a total order over the rows (ties give arbitrary but dense keys).
     ``lead`` must be a non-NULL number that never decreases along ``order``; it only
     balances the buckets, so a coarse lead stays correct. Returns the numbered rows
     and N, the row count measured on the way.
     """
-    [(n, bounds)] = key_plans([(df, lead)], max_buckets, rows_per_bucket)
-    return apply_keys(df, order, lead, key, bounds), n
+    [(n, bounds)] = key_plans([(df, lead)], rows_per_bucket)
+    return apply_keys(df, order, lead, key, bounds, weight), n
 
 
 def _common_prefix_bytes(a: bytes, b: bytes) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.json_raw import document_records_as_written
 from tidewater.functions.text import clean_column_name
-from tidewater.operators.keys import dense_keys
+from tidewater.operators.keys import dense_keys, lead_string_prefix
 from tidewater.schema import CONTRACT_FIELDS
 
 ENVELOPE_SCHEMA = "struct<ingestion_time:string,page:int,data:array<map<string,string>>>"
@@ -106,13 +106,13 @@ def records_as_written(docs: DataFrame, keep: list[str] = ["path"]) -> DataFrame
     )
 
 
-def with_record_seq(records: DataFrame, order: list[str], seq: str = "seq") -> DataFrame:
-    """1-based rank of each record along ``order`` (e.g. path, then pos).
+def numbered_records(docs: DataFrame, field: str = "id", seq: str = "seq") -> DataFrame:
+    """``path, pos``, one field and the 1-based rank of each record by path, then position.
 
-    Independent of file listing order and partitioning; see ``dense_keys``.
+    Only documents are sorted: the number of records up to a document places its own.
     """
-    from tidewater.operators.keys import lead_string_prefix
-
-    lead = lead_string_prefix(records, order[0])
-    numbered, _ = dense_keys(records, [F.col(c).asc() for c in order], lead, seq)
-    return numbered
+    values = docs.select("path", F.transform(decode_envelope("body")["data"], lambda r: r[field]).alias("_values"))
+    size = F.coalesce(F.when(F.col("_values").isNotNull(), F.size("_values")), F.lit(0))
+    numbered, _ = dense_keys(values, [F.col("path").asc()], lead_string_prefix(docs, "path"), "_last", weight=size)
+    rows = numbered.select("path", "_last", F.size("_values").alias("_size"), F.posexplode_outer("_values").alias("pos", field))
+    return rows.where("pos is not null").select("path", F.col("pos").cast("int").alias("pos"), field, F.expr("_last - _size + pos + 1").alias(seq))

@@ -21,10 +21,6 @@ from tidewater.functions.text import calendar_columns, normalize_identity
 from tidewater.operators.keys import apply_keys, key_plans, lead_nulls_last, lead_timestamp
 from tidewater.schema import IDENTITY, MEASURES
 
-# Largest coin dimension that is broadcast to the fact join; beyond it the join
-# shuffles and adaptive execution splits skewed keys.
-BROADCAST_MAX_MEMBERS = 2_000_000
-
 KEYS = ["id", "symbol", "name", "timestamp"]
 
 
@@ -89,15 +85,9 @@ def with_calendar(dim_date: DataFrame) -> DataFrame:
     return dim_date.select("timestamp", *[v.alias(k) for k, v in calendar_columns("timestamp").items()], "date_key")
 
 
-def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_MAX_MEMBERS) -> DataFrame:
-    """Broadcast a side only when its measured row count is within ``limit``."""
-    return F.broadcast(df) if rows <= limit else df
-
-
 def attach_keys(
     kept: DataFrame,
     dim_crypto: DataFrame,
-    crypto_rows: int,
     dim_date: DataFrame,
     observation: Observation | None = None,
     lookup_name: Column | None = None,
@@ -107,7 +97,7 @@ def attach_keys(
     ``observation`` receives ``missing_crypto_key`` and ``missing_date_key`` when the
     result is first computed, without a separate pass.
     """
-    coins = broadcast_if_small(dim_crypto.select(*IDENTITY, "crypto_key"), crypto_rows)
+    coins = dim_crypto.select(*IDENTITY, "crypto_key")
     side = kept if lookup_name is None else kept.withColumn("_lookup_name", lookup_name)
     if lookup_name is None:
         joined = side.join(coins, IDENTITY, "left")
@@ -163,27 +153,25 @@ def build_star(
     persisted because the fact join and the writes read them again.
 
     Returns ``kept``, ``dim_crypto``, ``dim_date`` (with calendar parts), ``keyed``
-    (kept rows with both keys, misses dropped), the member counts and the integrity
+    (kept rows with both keys, misses dropped) and the integrity
     observation; call ``release`` when done.
     """
     kept = kept.persist()
     coins = coin_members(kept)
     times = time_members(kept)
     coin_lead_col, time_lead_col = coin_lead(coins), time_lead(times)
-    (crypto_rows, coin_bounds), (date_rows, time_bounds) = key_plans([(coins, coin_lead_col), (times, time_lead_col)])
+    (_, coin_bounds), (_, time_bounds) = key_plans([(coins, coin_lead_col), (times, time_lead_col)])
     dim_crypto = apply_keys(coins, coin_order, coin_lead_col, "crypto_key", coin_bounds)
     dim_date = apply_keys(times, time_order, time_lead_col, "date_key", time_bounds)
     dim_crypto = dim_crypto.select(*IDENTITY, "crypto_key").persist()
     dim_date = with_calendar(dim_date).persist()
     observation = Observation("integrity")
-    keyed = attach_keys(kept, dim_crypto, crypto_rows, dim_date, observation)
+    keyed = attach_keys(kept, dim_crypto, dim_date, observation)
     return {
         "kept": kept,
         "dim_crypto": dim_crypto,
         "dim_date": dim_date,
         "keyed": keyed,
-        "crypto_rows": crypto_rows,
-        "date_rows": date_rows,
         "observation": observation,
     }
 
@@ -241,19 +229,17 @@ def build_compat_star(silver: DataFrame) -> dict[str, object]:
     times = time_members(kept)
     coin_lead_col = lead_nulls_last(F.col("first_seq"), lead_timestamp(F.col("first_timestamp")))
     time_lead_col = lead_nulls_last(F.col("first_seq"), lead_timestamp(F.col("timestamp")))
-    (crypto_rows, coin_bounds), (date_rows, time_bounds) = key_plans([(coins, coin_lead_col), (times, time_lead_col)])
+    (_, coin_bounds), (_, time_bounds) = key_plans([(coins, coin_lead_col), (times, time_lead_col)])
     dim_crypto = apply_keys(coins, silver_coin_order(), coin_lead_col, "crypto_key", coin_bounds)
     dim_crypto = dim_crypto.select(*IDENTITY, "crypto_key").persist()
     dim_date = with_calendar(apply_keys(times, silver_time_order(), time_lead_col, "date_key", time_bounds)).persist()
     observation = Observation("integrity")
-    keyed = attach_keys(kept, dim_crypto, crypto_rows, dim_date, observation, lookup_name=F.col("_raw_name"))
+    keyed = attach_keys(kept, dim_crypto, dim_date, observation, lookup_name=F.col("_raw_name"))
     return {
         "kept": kept,
         "dim_crypto": dim_crypto,
         "dim_date": dim_date,
         "keyed": keyed.drop("_raw_name"),
-        "crypto_rows": crypto_rows,
-        "date_rows": date_rows,
         "observation": observation,
     }
 

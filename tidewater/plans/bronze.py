@@ -80,10 +80,7 @@ def src_latest_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 def union_bronze_batches(spark: SparkSession, root: str) -> DataFrame:
     """All records of all documents, repeats kept, ranked by (path, pos)."""
-    recs = records.document_records(documents(spark, root)).select(
-        "path", "pos", F.col("record").getItem("id").alias("id")
-    )
-    return records.with_record_seq(recs, ["path", "pos"]).select("path", "pos", "id", "seq")
+    return records.numbered_records(documents(spark, root)).select("path", "pos", "id", "seq")
 
 
 def date_partition_path(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,12 @@ def _lead(seq: str):
     return lead_day_page_pos(F.col(f"{seq}.ingest_date"), F.col(f"{seq}.page"), F.col(f"{seq}.pos"))
 
 
+def latest_landed(silver: DataFrame) -> DataFrame:
+    """Normalised Silver rows, one per (id, timestamp): the latest landed by ``seq``."""
+    rows = star.normalize_keys(silver).withColumn("seq", F.struct(*KEEP))
+    return star.keep_one_per_snapshot(rows, [F.col("seq").desc(), *star.row_order(SILVER_COLUMNS)])
+
+
 def build_star_from_feed_silver(silver: DataFrame) -> dict[str, object]:
     """The star of one Silver version of the feed.
 
@@ -32,9 +38,7 @@ def build_star_from_feed_silver(silver: DataFrame) -> dict[str, object]:
     timestamp) has the greatest seq, then is least in column order; coin keys follow
     least seq, then identity; time keys follow least seq, then timestamp.
     """
-    rows = star.normalize_keys(silver).withColumn("seq", F.struct(*KEEP))
-    preference = [F.col("seq").desc(), *star.row_order(SILVER_COLUMNS)]
-    kept = star.keep_one_per_snapshot(rows, preference)
+    kept = latest_landed(silver)
     coin_order = [F.col("first_seq").asc(), F.col("id").asc(), F.col("symbol").asc(), F.col("name").asc()]
     time_order = [F.col("first_seq").asc(), F.col("timestamp").asc()]
     return star.build_star(kept, coin_order, lambda m: _lead("first_seq"), time_order, lambda m: _lead("first_seq"))
@@ -54,7 +58,7 @@ def feed_gold_star(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RU
 
 def feed_top_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The flagship end to end: raw feed to the ``k`` coins with the highest latest volume."""
-    rows = feed_gold_star(spark, root)
-    latest = analytics.latest_per(rows, ["id"], ["total_volume"], order=["timestamp", "crypto_key"])
+    silver, _ = clean.silver_rows(feed(spark, root), DEFAULT_RUN_TS, KEEP)
+    latest = analytics.latest_per(latest_landed(silver), ["id"], ["total_volume"], order=["timestamp"])
     return analytics.top_by_volume(latest, k)
 

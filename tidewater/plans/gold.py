@@ -105,8 +105,7 @@ def fact_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 def join_entity_key(spark: SparkSession, root: str) -> DataFrame:
     built = _star(spark, root)
-    coins = star.broadcast_if_small(built["dim_crypto"], built["crypto_rows"])
-    return built["kept"].join(coins, IDENTITY, "left").select("id", "timestamp", "crypto_key")
+    return built["kept"].join(built["dim_crypto"], IDENTITY, "left").select("id", "timestamp", "crypto_key")
 
 
 def join_time_key(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import normalize_identity, parse_event_time, parse_number
 from tidewater.operators import clean, profile
-from tidewater.operators.keys import dense_keys, lead_day_page_pos
+from tidewater.operators.keys import dense_keys, into_buckets, key_plans, lead_day_page_pos
 from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, MEASURES, SILVER_VALUES
 from tidewater.session import ensure_utc, new_run_dir
@@ -23,8 +23,6 @@ from tidewater.sources.tables import FEED_RECORDS, read_spread
 
 KEEP = ["ingest_date", "page", "pos"]
 
-# Largest day table broadcast to the replay's range join (about 270 years of days).
-MAX_BROADCAST_DAYS = 100_000
 SILVER_COLUMNS = KEEP + SILVER_VALUES
 PROFILED = IDENTITY + MEASURES + ["last_updated", "timestamp"] + CALENDAR
 
@@ -254,11 +252,9 @@ def daily_version_replay(spark: SparkSession, root: str, values_per_bucket: int
     """For each landing day d, the Silver version over every row landed by d.
 
     Counts are running sums over a per-day table (one row per day). The fill of day d
-    is the exact median of the cumulative multiset of max_supply values: values are
-    counted per (day, value); each value is placed on every day from its first one
-    (a grid of days x distinct values, built against the small day table); a window
-    per value turns the counts into running totals; and ``clean.exact_medians`` ranks
-    those totals per day in ordered value buckets, so no day's values sit in one buffer.
+    is the exact median of all ``max_supply`` values landed by d. The values are cut
+    into ordered buckets; running counts per bucket and calendar day tell which bucket
+    holds a day's median, and only that bucket's values are ranked for the day.
     """
     typed = typed_feed(spark, root)
     others = clean.complete_rows([c for c in clean.SILVER_REQUIRED if c != "max_supply"])
@@ -278,23 +274,20 @@ def daily_version_replay(spark: SparkSession, root: str, values_per_bucket: int
     counts = typed.where(F.col("max_supply").isNotNull()).groupBy("ingest_date", "max_supply").agg(
         F.count(F.lit(1)).alias("n")
     )
-    firsts = counts.groupBy("max_supply").agg(F.min("ingest_date").alias("_first"))
-    days = per_day.select(F.col("ingest_date").alias("run_date"))
-    # One row per day; broadcast after checking its measured size.
-    days_side = F.broadcast(days) if days.count() <= MAX_BROADCAST_DAYS else days
-    grid = firsts.join(days_side, F.col("run_date") >= F.col("_first"))
-    cells = grid.join(
-        counts.withColumnRenamed("ingest_date", "run_date"), ["run_date", "max_supply"], "left"
+    [(_, bounds)] = key_plans([(counts, F.col("max_supply"))], values_per_bucket)
+    bucketed = into_buckets(counts, F.col("max_supply"), bounds, "_b")
+    landed = bucketed.groupBy("_b", F.col("ingest_date").alias("run_date")).agg(F.sum("n").alias("_landed"))
+    last_day = F.lit(per_day.agg(F.max("ingest_date")).first()[0]).cast("date")
+    days = landed.groupBy("_b").agg(F.explode(F.sequence(F.min("run_date"), last_day)).alias("run_date"))
+    by_bucket = Window.partitionBy("_b").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = days.join(landed, ["_b", "run_date"], "left").select("run_date", "_b", F.sum("_landed").over(by_bucket).alias("_rows"))
+    lower, upper = (clean.covers(F.col("_offset"), F.col("_rows"), rank) for rank in clean.middle_ranks())
+    middle = clean.bucket_offsets(sizes, ["run_date"]).where(lower | upper)
+    values = middle.join(bucketed, "_b").where(F.col("ingest_date") <= F.col("run_date"))
+    values = values.groupBy("run_date", "_b", "_offset", "_n", "max_supply").agg(F.sum("n").alias("_total"))
+    fills = clean.middle_values(values, ["run_date"], "max_supply", "_total").select(
+        "run_date", F.col("median").alias("max_supply_fill")
     )
-    by_value = Window.partitionBy("max_supply").orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = cells.withColumn("_total", F.sum(F.coalesce("n", F.lit(0))).over(by_value))
-    fills = clean.exact_medians(
-        cumulative.select("run_date", F.col("max_supply").cast("double").alias("max_supply"), "_total"),
-        ["run_date"],
-        "max_supply",
-        "_total",
-        values_per_bucket,
-    ).select("run_date", F.col("median").alias("max_supply_fill"))
     joined = running.join(fills, "run_date", "left")
     return joined.select(
         "run_date",

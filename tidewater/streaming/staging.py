@@ -32,21 +32,26 @@ def typed_bronze_records(docs: DataFrame) -> DataFrame:
     return type_raw_fields(records.select_fields(recs, ["path", "pos"]), ["path", "pos"])
 
 
-def feed_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int = 1) -> DataFrame:
+def _batch_limit(files: int | None) -> dict[str, int]:
+    """Without a limit, a micro-batch takes every file that has arrived."""
+    return {} if files is None else {"maxFilesPerTrigger": files}
+
+
+def feed_stream(spark: SparkSession, landing: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed feed files as a stream, oldest first."""
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**_batch_limit(max_files_per_trigger))
         .parquet(landing)
     )
 
 
-def bronze_document_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def bronze_document_stream(spark: SparkSession, bronze_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Bronze documents (``YYYY/MM/DD/*.json``) as a stream in modification order."""
     raw = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .options(**_batch_limit(max_files_per_trigger))
         .load(f"{bronze_root.rstrip('/')}/*/*/*/*.json")
     )
     path = F.regexp_extract(F.col("_metadata.file_path"), r"([0-9]{4}/[0-9]{2}/[0-9]{2}/[^/]+)$", 1)
@@ -68,12 +73,12 @@ def run_available(stream: DataFrame, sink_path: str, checkpoint: str, fmt: str =
         raise query.exception()
 
 
-def stage_feed(spark: SparkSession, landing: str, schema: StructType, staging: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def stage_feed(spark: SparkSession, landing: str, schema: StructType, staging: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Append newly landed feed files to the typed staging table."""
     run_available(type_raw_fields(feed_stream(spark, landing, schema, max_files_per_trigger), FEED_KEEP), staging, checkpoint)
 
 
-def stage_bronze(spark: SparkSession, bronze_root: str, staging: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
+def stage_bronze(spark: SparkSession, bronze_root: str, staging: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Append the records of newly arrived Bronze documents to the typed staging table."""
     docs = bronze_document_stream(spark, bronze_root, max_files_per_trigger)
     run_available(typed_bronze_records(docs), staging, checkpoint)
