@@ -139,3 +139,27 @@ def market_cap_share(latest: DataFrame, total_market_cap: float | None) -> DataF
     """
     total = F.lit(total_market_cap).cast("double")
     return latest.select("id", "market_cap", (F.col("market_cap") / total).alias("share"))
+
+
+def coin_performance(closes: DataFrame) -> DataFrame:
+    """Per coin: return, volatility and deepest fall in percent over its daily closes.
+
+    ``closes`` has one row per (id, date). Prices that are no finite number above 0 are
+    ignored. A change runs from one close to the coin's next, however far apart.
+    """
+    price = F.col("current_price")
+    usable = closes.where((price > 0) & (price < float("inf")))
+    by_date = Window.partitionBy("id").orderBy("date")
+    percent = lambda new, old: (new / old - 1) * 100
+    moves = usable.withColumns({
+        "_change": percent(price, F.lag(price).over(by_date)),
+        "_fall": -percent(price, F.max(price).over(by_date)),
+    })
+    return moves.groupBy("id").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("closes"),
+        percent(F.max_by(price, "date"), F.min_by(price, "date")).alias("return_pct"),
+        F.stddev_samp("_change").alias("volatility_pct"),
+        F.greatest(F.max("_fall"), F.lit(0.0)).alias("max_drawdown_pct"),
+    )

@@ -206,6 +206,11 @@ def complete_rows(columns: list[str]) -> Column:
     return cond
 
 
+def missing_fields(columns: list[str]) -> Column:
+    """The names of the NULL ones among ``columns``, joined by commas."""
+    return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+
+
 def drop_incomplete_rows(df: DataFrame, columns: list[str], audit: Observation | None = None) -> DataFrame:
     """Drop rows with a NULL in any of ``columns``.
 

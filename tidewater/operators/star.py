@@ -275,3 +275,30 @@ def compat_lookup(silver: DataFrame) -> DataFrame:
         )
         .drop("_symbol")
     )
+
+
+# ---------------------------------------------------------------- coin history
+
+
+def _changes(rows: DataFrame, by: list[str]) -> DataFrame:
+    """Rows whose symbol or name differs from the row before, by time within ``by``; first rows stay."""
+    identity = F.struct("symbol", "name")
+    before = F.lag(identity).over(Window.partitionBy(*by).orderBy("last_updated"))
+    return rows.withColumn("_before", before).where(F.col("_before").isNull() | (F.col("_before") != identity)).drop("_before")
+
+
+def coin_periods(rows: DataFrame) -> DataFrame:
+    """Versions of each coin's symbol and name with the period in which they held.
+
+    ``rows`` has one row per (id, last_updated). Changes are found per coin and day
+    first, so that only a few rows per day of a coin with many snapshots meet in one task.
+    """
+    changes = _changes(_changes(rows.withColumn("_day", F.to_date("last_updated")), ["id", "_day"]), ["id"])
+    by_time = Window.partitionBy("id").orderBy("last_updated")
+    periods = changes.select(
+        "id", "symbol", "name",
+        F.row_number().over(by_time).cast("int").alias("version"),
+        F.col("last_updated").alias("valid_from"),
+        F.lead("last_updated").over(by_time).alias("valid_to"),
+    )
+    return periods.withColumn("is_current", F.col("valid_to").isNull())

@@ -49,6 +49,11 @@ def price_evolution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.price_evolution(published_star(spark, root))
 
 
+def compare_coin_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Return, volatility and deepest fall of every coin over the published history."""
+    return analytics.coin_performance(price_evolution(spark, root))
+
+
 def top_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     latest = analytics.latest_per(published_star(spark, root), ["id"], ["total_volume"])
     return analytics.top_by_volume(latest, k)

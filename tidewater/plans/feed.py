@@ -7,16 +7,18 @@ dimensions are keyed by first appearance before the fact is written.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import analytics, clean, star
-from tidewater.operators.keys import lead_day_page_pos
+from tidewater.operators.keys import lead_day_page_pos, lead_string_prefix
 from tidewater.plans.common import DEFAULT_RUN_TS, run_date_of
 from tidewater.plans.gold import publish_star
 from tidewater.plans.silver import KEEP, SILVER_COLUMNS, feed, write_silver
+from tidewater.schema import SILVER_VALUES
 from tidewater.session import new_run_dir
 from tidewater.sources.tables import FEED_RECORDS, read_table
 
@@ -25,23 +27,26 @@ def _lead(seq: str):
     return lead_day_page_pos(F.col(f"{seq}.ingest_date"), F.col(f"{seq}.page"), F.col(f"{seq}.pos"))
 
 
-def latest_landed(silver: DataFrame) -> DataFrame:
-    """Normalised Silver rows, one per (id, timestamp): the latest landed by ``seq``."""
-    rows = star.normalize_keys(silver).withColumn("seq", F.struct(*KEEP))
-    return star.keep_one_per_snapshot(rows, [F.col("seq").desc(), *star.row_order(SILVER_COLUMNS)])
+def latest_landed(silver: DataFrame, landing: list[str] = KEEP) -> DataFrame:
+    """Normalised Silver rows, one per (id, timestamp): the latest landed.
+
+    ``seq`` holds the landing position, the columns ``landing``.
+    """
+    rows = star.normalize_keys(silver).withColumn("seq", F.struct(*landing))
+    return star.keep_one_per_snapshot(rows, [F.col("seq").desc(), *star.row_order([*landing, *SILVER_VALUES])])
 
 
-def build_star_from_feed_silver(silver: DataFrame) -> dict[str, object]:
-    """The star of one Silver version of the feed.
+def build_star_from_landed_silver(silver: DataFrame, landing: list[str], lead: Callable[[DataFrame], Column]) -> dict[str, object]:
+    """The star of one Silver version of landed records.
 
-    seq is the landing position (ingest_date, page, pos). The kept row per (id,
+    seq is the landing position; ``lead`` balances the numbering of members along it. The kept row per (id,
     timestamp) has the greatest seq, then is least in column order; coin keys follow
     least seq, then identity; time keys follow least seq, then timestamp.
     """
-    kept = latest_landed(silver)
+    kept = latest_landed(silver, landing)
     coin_order = [F.col("first_seq").asc(), F.col("id").asc(), F.col("symbol").asc(), F.col("name").asc()]
     time_order = [F.col("first_seq").asc(), F.col("timestamp").asc()]
-    return star.build_star(kept, coin_order, lambda m: _lead("first_seq"), time_order, lambda m: _lead("first_seq"))
+    return star.build_star(kept, coin_order, lead, time_order, lead)
 
 
 def feed_gold_star(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
@@ -52,7 +57,7 @@ def feed_gold_star(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RU
     write_silver(silver.select(*SILVER_COLUMNS), f"{lake}/silver", run_ts)
     run_date = run_date_of(run_ts)
     stored = spark.read.parquet(f"{lake}/silver").where(F.col("run_date") == F.lit(run_date)).drop("run_date")
-    built = build_star_from_feed_silver(stored)
+    built = build_star_from_landed_silver(stored, KEEP, lambda members: _lead("first_seq"))
     return publish_star(spark, built, f"{lake}/gold", run_date)
 
 
@@ -62,3 +67,18 @@ def feed_top_by_volume(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     latest = analytics.latest_per(latest_landed(silver), ["id"], ["total_volume"], order=["timestamp"])
     return analytics.top_by_volume(latest, k)
 
+
+def gold_from_staging(spark: SparkSession, staged: DataFrame, lake: str, run_ts: datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Silver and the star of all staged Bronze records, written as the run's version.
+
+    Records count in the order of (path, pos), however they arrived.
+    """
+    clean.require_non_empty(staged, "staging")
+    landing = ["path", "pos"]
+    typed = clean.stamp_event_time(staged)
+    silver = clean.finish_silver(typed, clean.median_value(typed, "max_supply"), run_ts)
+    write_silver(silver.select(*landing, *SILVER_VALUES), f"{lake}/silver", run_ts)
+    run_date = run_date_of(run_ts)
+    stored = spark.read.parquet(f"{lake}/silver").where(F.col("run_date") == F.lit(run_date)).drop("run_date")
+    built = build_star_from_landed_silver(stored, landing, lambda members: lead_string_prefix(members, "first_seq.path"))
+    return publish_star(spark, built, f"{lake}/gold", run_date)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import normalize_identity, parse_event_time, parse_number
-from tidewater.operators import clean, profile
+from tidewater.operators import clean, profile, star
 from tidewater.operators.keys import dense_keys, into_buckets, key_plans, lead_day_page_pos
 from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, MEASURES, SILVER_VALUES
@@ -320,3 +320,32 @@ def write_silver(silver: DataFrame, path: str, run_ts: datetime) -> None:
     """Store a Silver result as the partition of its run day, replacing only that day."""
     write_version(silver, path, run_date_of(run_ts))
     log.info("silver version %s written to %s", run_date_of(run_ts), path)
+
+
+def dim_crypto_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each coin's names and symbols with the period in which they held, by event time.
+
+    Of a coin's rows with one event time the latest landed counts, then the least identity.
+    """
+    rows = star.normalize_keys(feed(spark, root)).select(*IDENTITY, parse_event_time("last_updated").alias("last_updated"), *KEEP)
+    rows = rows.where(" and ".join(f"{c} <> ''" for c in IDENTITY)).where("last_updated is not null")
+    latest_first = [-F.unix_date("ingest_date"), -F.col("page").cast("bigint"), -F.col("pos").cast("bigint")]
+    counted = rows.groupBy("id", "last_updated").agg(F.min(F.struct(*latest_first, "symbol", "name")).alias("_row"))
+    return star.coin_periods(counted.select("id", "last_updated", "_row.symbol", "_row.name"))
+
+
+def quarantine_rejects(spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, lake: str | None = None) -> DataFrame:
+    """Clean the feed and keep what the cleaning drops, as received, with the missing fields.
+
+    Writes the surviving rows as the run's Silver version under ``lake`` (a fresh folder
+    of the shared root when not given) and the rejected ones beside it.
+    """
+    lake = lake or new_run_dir(spark, "cleaned-feed")
+    received = feed(spark, root)
+    typed = clean.type_records(received.withColumn("_received", F.struct(*received.columns)), [*KEEP, "_received"])
+    fill = clean.median_value(typed, "max_supply")
+    write_silver(clean.finish_silver(typed.drop("_received"), fill, run_ts).select(*SILVER_COLUMNS), f"{lake}/silver", run_ts)
+    reasons = clean.missing_fields([*IDENTITY, *MEASURES, "last_updated"])
+    rejected = clean.impute(typed, "max_supply", fill).select("_received.*", reasons.alias("reasons")).where("reasons <> ''")
+    write_version(rejected, f"{lake}/quarantine", run_date_of(run_ts))
+    return spark.read.parquet(f"{lake}/quarantine").where(F.col("run_date") == F.lit(run_date_of(run_ts))).drop("run_date")
