@@ -103,9 +103,9 @@ def json_envelope_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict[str, object]]:
     """Silver rows of Bronze documents, with the run's quality profile.
 
-    One aggregate pass checks that every contract field occurs somewhere, finds the
-    median fill and profiles NULLs, skewness and drops; a field absent from every
-    record raises before anything is written.
+    One aggregate pass checks that every contract field occurs somewhere and profiles
+    NULLs, skewness and drops; a field absent from every record raises before anything is
+    written. The median fill takes a pass of its own.
     """
     recs = records.normalize_record_keys(records.document_records(docs))
     flags = [F.map_contains_key("record", f).alias(f"_has_{f}") for f in CONTRACT_FIELDS]
@@ -117,7 +117,6 @@ def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, di
         flagged.agg(
             *[F.count_if(f"_has_{f}").alias(f"_has_{f}") for f in CONTRACT_FIELDS],
             F.count(F.lit(1)).alias("rows_in"),
-            F.median("max_supply").alias("fill"),
             profile.sample_skewness("max_supply").alias("skewness"),
             F.count_if(others).alias("_complete_others"),
             F.count_if(others & F.col("max_supply").isNotNull()).alias("_complete_all"),
@@ -126,7 +125,7 @@ def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, di
         .first()
     )
     records.require_fields(stats)
-    fill = stats["fill"]
+    fill = clean.median_value(typed, "max_supply")
     report = {
         "rows_in": stats["rows_in"],
         "rows_kept": stats["_complete_others"] if fill is not None else stats["_complete_all"],
