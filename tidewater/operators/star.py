@@ -114,11 +114,6 @@ def attach_keys(
     return joined.where(F.col("crypto_key").isNotNull() & F.col("date_key").isNotNull())
 
 
-def star_rows(keyed: DataFrame) -> DataFrame:
-    """The modelled row: identity, timestamp, both keys and the 11 measures."""
-    return keyed.select(*IDENTITY, "timestamp", "crypto_key", "date_key", *MEASURES)
-
-
 def fact_rows(keyed: DataFrame) -> DataFrame:
     return keyed.select("crypto_key", "date_key", *MEASURES)
 

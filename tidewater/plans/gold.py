@@ -29,14 +29,6 @@ def silver_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("mergeSchema", "true").parquet(f"{root.rstrip('/')}/{SILVER_HISTORY}.parquet")
 
 
-def union_versions(frames: list[DataFrame]) -> DataFrame:
-    """UNION ALL of Silver versions by column name; a column a version lacks is NULL."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def union_silver_versions(spark: SparkSession, root: str) -> DataFrame:
     """All versions combined by name: the ``mergeSchema`` read reconciles versions
     written before ``seq`` existed, whose rows carry NULL there."""

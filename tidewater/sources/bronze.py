@@ -35,9 +35,3 @@ def relative_documents(raw: DataFrame, root: str) -> DataFrame:
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("body"),
     )
-
-
-def latest_modified(spark: SparkSession, root: str, glob: str = "*.json") -> DataFrame:
-    """The most recently modified document (ties to the greatest path)."""
-    docs = read_documents(spark, root, glob)
-    return docs.orderBy(F.col("modified_at").desc(), F.col("path").desc()).limit(1)
