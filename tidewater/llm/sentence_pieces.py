@@ -123,17 +123,20 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     no_piece = (1 << 23) - 1
     pieces = words.sparkSession.createDataFrame(list(enumerate(model.pieces)), "rank bigint, piece string")
+    # Joining by a number costs a quarter of joining by a string; the texts are compared after.
+    pieces = pieces.withColumn("hash", F.xxhash64("piece"))
     spans = (
         words.select("word")
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
         .withColumn("len", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.char_length("word") - F.col("start") + 1))))
-        .withColumn("piece", F.expr("substring(word, start, len)"))
+        .withColumn("span", F.expr("substring(word, start, len)"))
+        .withColumn("hash", F.xxhash64("span"))
     )
     # The table of pieces has the size of the model file, whatever the corpus.
     lattice = (
-        spans.join(F.broadcast(pieces), "piece", "left")
-        .where("rank is not null or len = 1")
-        .select("word", F.expr(f"shiftleft(coalesce(rank, {no_piece}L), 40) + shiftleft(cast(start as bigint), 8) + len").alias("edge"))
+        spans.join(F.broadcast(pieces), "hash", "left")
+        .where("piece = span or len = 1")
+        .select("word", F.expr(f"shiftleft(if(piece = span, rank, {no_piece}L), 40) + shiftleft(cast(start as bigint), 8) + len").alias("edge"))
         .groupBy("word")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
     )
