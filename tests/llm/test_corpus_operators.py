@@ -162,6 +162,11 @@ def test_sentence_pieces_match_the_library(spark, docs, rows):
     assert found == {i: (library.encode(text or ""), text or "") for i, text, *_ in rows}
 
 
+@pytest.mark.parametrize("places, known", [([], 0), ([0, 1, 0, 2, 2, 1, 3], 0), ([4, 0, 70000, 5, 6, 5], 70000), ([3, 2], 4)])
+def test_places_of_words_round_trip(places, known):
+    assert sentence_pieces.unpack_places(sentence_pieces.pack_places(places, known)).tolist() == places
+
+
 def test_languages_of_held_out_texts(spark):
     chance = random.Random(2)
     parts = {"aa": ["the", "thing", "with"], "bb": ["une", "elle", "eau"]}

@@ -74,6 +74,27 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(GAP + text.replace(" ", GAP)) if text else []
 
 
+def pack_places(places: list[int], known: int) -> bytes:
+    """Compress places of words; ``known`` words have places from before.
+
+    A new word has the next free place, so 0 stands for it. Most other places are low:
+    kept apart by byte, their upper bytes take little room.
+    """
+    own = np.array([known, *places], np.int32)
+    seen = np.maximum.accumulate(np.concatenate([[known - 1], own[1:]]))[:-1]
+    own[1:] = np.where(own[1:] > seen, 0, own[1:] + 1)
+    return zstandard.ZstdCompressor().compress(own.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
+    own = np.ascontiguousarray(planes.T).view(np.int32).ravel()
+    known, places = own[0], own[1:] - 1
+    new = places < 0
+    places[new] = known + np.arange(new.sum())
+    return places
+
+
 BLOCKS = "block bigint, words array<string>, ids array<bigint>, sizes array<int>, places binary"
 
 
@@ -81,15 +102,14 @@ def _blocks(batches: Batches) -> Batches:
     """Parts of blocks (``ids``, ``sizes`` in words, ``places``), then the ``words`` of each block."""
     schema = pa.schema({"block": pa.int64(), "words": pa.list_(pa.string()), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "places": pa.binary()})
     block = TaskContext.get().partitionId() << 32
-    compress = zstandard.ZstdCompressor().compress
     place: defaultdict[str, int] = defaultdict()
-    ids, sizes, places, filled = [], [], [], 0
+    ids, sizes, places, filled, known = [], [], [], 0, 0
 
     def row(**values: object) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"block": block, **values}], schema)
 
     def part() -> pa.RecordBatch:
-        return row(ids=ids, sizes=sizes, places=compress(np.array(places, np.int32).tobytes()))
+        return row(ids=ids, sizes=sizes, places=pack_places(places, known))
 
     place.default_factory = place.__len__
     for batch in batches:
@@ -101,10 +121,10 @@ def _blocks(batches: Batches) -> Batches:
             if len(places) + len(ids) >= PART_WORDS:
                 yield part()
                 filled += len(places) + len(ids)
-                ids, sizes, places = [], [], []
+                ids, sizes, places, known = [], [], [], len(place)
             if filled >= BLOCK_WORDS:
                 yield row(words=list(place))
-                block, filled = block + 1, 0
+                block, filled, known = block + 1, 0, 0
                 place.clear()
     if ids:
         yield part()
@@ -166,10 +186,9 @@ def _encode_block(parts: pa.Table, words: pa.Table) -> pa.Table:
     pieces = pieces if isinstance(pieces, pa.ListArray) else pa.concat_arrays(pieces.chunks)
     bounds, codes = pieces.offsets.to_numpy(), pieces.values.to_numpy()
     starts, lengths = bounds[:-1][order], np.diff(bounds)[order]
-    decompress = zstandard.ZstdDecompressor().decompress
     tables = []
     for part in parts.select(["ids", "sizes", "places"]).to_pylist():
-        places = np.frombuffer(decompress(part["places"]), np.int32)
+        places = unpack_places(part["places"])
         ends = np.concatenate([[0], np.cumsum(lengths[places])]).astype(np.int64)
         shift = np.repeat(starts[places] - ends[:-1], lengths[places])
         own = codes[shift + np.arange(ends[-1])]
