@@ -143,7 +143,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """
     no_piece = (1 << 23) - 1
     pieces = words.sparkSession.createDataFrame(list(enumerate(model.pieces)), "rank bigint, piece string")
-    # Joining by a number costs a quarter of joining by a string; the texts are compared after.
+    # Joining by a number costs under a third of joining by a string; the texts are compared after.
     pieces = pieces.withColumn("hash", F.xxhash64("piece"))
     spans = (
         words.select("word")
