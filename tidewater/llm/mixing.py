@@ -179,11 +179,12 @@ def take_mixture(docs: DataFrame, weights: list[float], share: float, most: int
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64("text") == F.col("mixed_version"))
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     parts = F.filter("pieces", lambda p: p["times"] >= F.col("turn"))
-    taken = F.array_join(F.flatten(F.transform(parts, lambda p: F.slice("words", p["first"].cast("int") + 1, p["words"].cast("int")))), "")
+    cut = lambda own: F.flatten(F.transform(parts, lambda p: F.slice(own, p["first"].cast("int") + 1, p["words"].cast("int"))))
+    # As a variable of an outer function the words are found once, not again for every piece.
+    taken = F.array_join(F.transform(F.array(words), cut)[0], "")
     return (
         docs.join(pieces.dropDuplicates(["mixed_id", "mixed_version"]).where(F.size("pieces") > 0), same)
         .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.array_max(F.col("pieces.times")))))
-        .withColumn("words", words)
         .withColumn("text", taken)
         .select(docs.columns)
     )
