@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.intermediate import stored
 from tidewater.llm.language_id import UNKNOWN, filters_of_documents, predict_languages
-from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.line_dedup import drop_repeated_lines, return_lost_lines
 from tidewater.llm.mixing import take_mixture
 from tidewater.llm.near_duplicates import link_near_duplicates
 from tidewater.llm.sentence_pieces import encode, read_model
@@ -25,21 +25,33 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(docs.columns)
 
 
+def with_sizes(docs: DataFrame, like: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.char_length("text").cast(like.schema["n_chars"].dataType))
+
+
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that three or more documents share from all but one of them."""
-    return drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Remove lines that three or more documents share from all but one of them, and note them in ``_removed``."""
+    return with_sizes(drop_repeated_lines(docs), docs).select(*docs.columns, "_removed")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    others = link_near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the largest id of each group of near duplicates.
+
+    Shared lines stay in the document with the largest id too, so most of them are kept
+    with it. Those that only a dropped document held go back to one that lost them.
+    """
+    linked = link_near_duplicates(docs)
+    last = stored(linked.groupBy("component_id").agg(F.max("doc_id").alias("last")).select("last").distinct(), "last-of-groups")
+    judged = docs.join(last, F.col("doc_id") == F.col("last"), "left")
+    stays = F.col("last").isNotNull() | F.col("doc_id").isNull()
+    kept, gone = judged.where(stays).select(docs.columns), judged.where(~stays).select("text")
+    return with_sizes(return_lost_lines(kept, gone), docs).drop("_removed")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mix the sources 3:1:2 into 150% of the words that are left."""
     mixed = take_mixture(docs, weights=[3, 1, 2], share=1.5)
-    return mixed.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    return with_sizes(mixed, docs).select(docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tests.helpers import new_root
 from tidewater.llm import (
     exact_dedup, language_id, line_dedup, mixing, near_duplicates, sentence_pieces, sharding, token_counts, version_sketches, web_archive,
@@ -86,6 +87,24 @@ def test_repeated_lines_stay_in_the_last_document(docs, rows):
     assert as_dict(found) == expected
 
 
+def test_shared_lines_outlive_near_duplicates(spark):
+    """The last holder of a line is like a document with a smaller id (3) or a larger one (6, 10)."""
+    chance = random.Random(4)
+    words = lambda n: " ".join(str(chance.random()) for _ in range(n))
+    first, second, third = (f"{name} line that three documents share" for name in ("First", "Second", "Third"))
+    copied, edited, other = words(60), words(60), words(60)
+    texts = {
+        1: f"{first}\nshort", 2: f"{copied}\n{first}", 3: f"{copied}\n{first}",
+        4: second, 5: f"start\n{second}\n\nend\n{second} ", 6: f"{second}\n{edited}", 7: edited,
+        8: third, 9: third, 10: f"{third}\n{other}", 11: other,
+    }
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in texts.items()], "doc_id bigint, text string, n_chars bigint")
+    for stage in (corpus_pipeline.without_repeated_lines, corpus_pipeline.one_of_each_group):
+        docs = stage(spark, docs, "")
+    expected = {1: "short", 3: texts[3], 4: "", 5: texts[5], 7: edited, 8: "", 9: third, 11: other}
+    assert as_dict(docs) == {i: (t, len(t)) for i, t in expected.items()}
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK_GRAMS, 120])
 def test_near_duplicates_match_all_pairs(docs, rows, monkeypatch, block):
     """A block of 120 n-grams cuts every group, so that both passes run."""

@@ -23,6 +23,14 @@ def _lines(text: Column) -> Column:
     return F.split(text_or_empty(text), "\n")
 
 
+def _key(line: Column) -> Column:
+    return lower_ascii(F.btrim(line, F.lit(SPACES)))
+
+
+def _hashes(key: Column) -> list[Column]:
+    return [F.xxhash64(key).alias("h1"), F.xxhash64(F.lit(1), key).alias("h2")]
+
+
 def dropped_line_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """``id, version, dropped`` for documents ``(id, version, text)`` that lose lines.
 
@@ -31,9 +39,9 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> Data
     """
     hashed = (
         docs.select("id", "version", F.posexplode(_lines(F.col("text"))).alias("pos", "line"))
-        .select("id", "version", "pos", lower_ascii(F.btrim("line", F.lit(SPACES))).alias("key"))
+        .select("id", "version", "pos", _key(F.col("line")).alias("key"))
         .where(F.char_length("key") >= min_chars)
-        .select("id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        .select("id", "version", "pos", *_hashes(F.col("key")))
         .withColumn("slice", F.pmod(F.xxhash64("id"), F.lit(SLICES)))
     )
     lines = stored(hashed, "line-hashes")
@@ -62,13 +70,14 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> Data
 def drop_repeated_lines(
     docs: DataFrame, min_chars: int = 20, min_docs: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """All rows and columns of ``docs`` with the repeated lines removed from the text, plus ``_n_lines``, ``_n_dropped``.
+    """All rows and columns of ``docs`` with the repeated lines removed from the text, plus ``_n_lines``, ``_n_dropped``, ``_removed``.
 
     A line's key is the line stripped of white space and with A-Z lower-cased. Keys of at
     least ``min_chars`` characters in at least ``min_docs`` documents keep their lines only
     in the document with the largest id. A null text becomes empty: one empty line. Rows
     without an id count as one document below all others. Rows that repeat an id are the
-    same document, each with its own text.
+    same document, each with its own text. ``_removed`` has what ``return_lost_lines``
+    needs, and is null where no line was removed.
     """
     text = text_or_empty(F.col(text_col))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
@@ -76,11 +85,11 @@ def drop_repeated_lines(
         F.col("id").alias("mark_id"), F.col("version").alias("mark_version"), "dropped"
     )
     same = F.col("id").eqNullSafe(F.col("mark_id")) & (F.col("version") == F.col("mark_version"))
-    kept = F.filter(
-        _lines(F.col("text")),
-        lambda line, pos: F.coalesce(
-            F.getbit(F.col("dropped")[(pos / WORD_BITS).cast("int")], pos % WORD_BITS), F.lit(0)
-        ) == 0,
+    bit = lambda pos: F.coalesce(F.getbit(F.col("dropped")[(pos / WORD_BITS).cast("int")], pos % WORD_BITS), F.lit(0))
+    kept = F.filter(_lines(F.col("text")), lambda line, pos: bit(pos) == 0)
+    numbered = F.transform(_lines(F.col("text")), lambda line, pos: F.struct(pos.alias("pos"), line.alias("line")))
+    removed = F.struct(
+        F.col("version"), F.size(_lines(F.col("text"))).alias("n_lines"), F.filter(numbered, lambda x: bit(x["pos"]) == 1).alias("lines")
     )
     joined = rows.join(marks.hint("shuffle_hash"), same, "left").select(
         "row",
@@ -89,9 +98,40 @@ def drop_repeated_lines(
             F.aggregate(F.map_values("dropped"), F.lit(0), lambda n, bits: n + F.bit_count(bits)), F.lit(0)
         ).cast("bigint").alias("_n_dropped"),
         F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept"),
+        F.when(F.col("dropped").isNotNull(), removed).alias("_removed"),
     )
     columns = [F.col("kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns]
-    return joined.select(*columns, "_n_lines", "_n_dropped")
+    return joined.select(*columns, "_n_lines", "_n_dropped", "_removed")
+
+
+def return_lost_lines(
+    docs: DataFrame, gone: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed_col: str = "_removed"
+) -> DataFrame:
+    """All rows and columns of ``docs``, with the lines back that were kept only in documents now ``gone``.
+
+    Both are rows of one result of ``drop_repeated_lines``. A line returns to its old place
+    in the document with the largest id of those in ``docs`` that lost it.
+    """
+    held = gone.select(F.explode(_lines(F.col(text_col))).alias("line")).select(*_hashes(_key(F.col("line")))).distinct()
+    removed = docs.select(F.col(id_col).alias("id"), F.col(removed_col)["version"].alias("version"), F.explode(F.col(removed_col)["lines"]).alias("own"))
+    removed = removed.select("id", "version", "own", *_hashes(_key(F.col("own")["line"])))
+    # A removed line stands in one document only; if that is gone, the line is lost.
+    lost = removed.groupBy("h1", "h2").agg(F.max("id").alias("last")).join(held, ["h1", "h2"], "left_semi")
+    lost = lost.select(F.col("h1").alias("lost1"), F.col("h2").alias("lost2"), "last")
+    returned = (
+        removed.join(lost, (F.col("h1") == F.col("lost1")) & (F.col("h2") == F.col("lost2")) & F.col("id").eqNullSafe(F.col("last")))
+        .groupBy(F.col("id").alias("to_id"), F.col("version").alias("to_version"))
+        .agg(F.collect_set("own").alias("returned"))
+    )
+    lines, count = F.col(removed_col)["lines"], F.col(removed_col)["n_lines"]
+    places = F.array_except(F.sequence(F.lit(0), count - 1), lines["pos"])
+    # A text that lost all its lines is empty, and would count as one empty line.
+    stayed = F.slice(_lines(F.col(text_col)), F.lit(1), count - F.size(lines))
+    stayed = F.zip_with(places, stayed, lambda pos, line: F.struct(pos.alias("pos"), line.alias("line")))
+    whole = F.array_join(F.sort_array(F.concat(stayed, "returned"))["line"], "\n")
+    same = F.col(id_col).eqNullSafe(F.col("to_id")) & (F.col(removed_col)["version"] == F.col("to_version"))
+    text = F.when(F.col("returned").isNull(), F.col(text_col)).otherwise(whole)
+    return docs.join(returned, same, "left").select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns))
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
