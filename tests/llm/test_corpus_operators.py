@@ -197,6 +197,13 @@ def test_languages_of_held_out_texts(spark):
     assert empty.predict(["text"])[0] == ["und"]
 
 
+def test_more_languages_than_bits_of_a_cell(spark):
+    words = [a + b + c for a in "bcdfg" for b in "aeiou" for c in "klmnp"]
+    rows = [(f"{word} {word}", f"l{i:03}", i) for i, word in enumerate(words)]
+    filters = language_id.fit_filters(spark.createDataFrame(rows[:70], "text string, lang string, draw bigint"))
+    assert filters.predict([text for text, *_ in rows[:70]])[0] == [lang for _, lang, _ in rows[:70]]
+
+
 def test_sketches_recover_the_difference():
     old = [f"Sentence {i}. Another {i}." for i in range(5)] + ["", "Same. Same. Same."]
     new = [*old[:4], "All new.", "", "Same. Same."]

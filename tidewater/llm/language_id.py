@@ -2,7 +2,7 @@
 
 One Bloom filter per language, stored bit-sliced: cell ``i`` of the shared table has bit
 ``L`` set if cell ``i`` of language L's filter is. Combining an n-gram's cells with AND
-gives all languages that may contain it at once. A text's count per language is corrected
+gives all languages that may contain it at once, 64 to a table. A text's count per language is corrected
 for the filter's false positives, and the highest count decides.
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tidewater.llm.intermediate import stored
 from tidewater.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -27,7 +28,7 @@ TRAINING_DOCS = 4000
 MODEL_GRAMS = 30_000
 CELLS = 1 << 19
 HASHES = 3
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 # An n-gram belongs to every language in which it is at least this often as frequent as
 # where it is most frequent.
 COMMON_SHARE = 0.5
@@ -61,46 +62,50 @@ def _cells(codes: np.ndarray) -> Iterator[np.ndarray]:
 @dataclass
 class LanguageFilters:
     languages: list[str]  # the most frequent first, which also settles ties
-    cells: np.ndarray
+    cells: np.ndarray  # a row for every 64 languages
     false_positives: np.ndarray
 
     @classmethod
     def of(cls, grams: dict[str, np.ndarray]) -> LanguageFilters:
         """Filters over the n-gram codes of each language."""
-        if len(grams) > MAX_LANGUAGES:
-            raise ValueError(f"{len(grams)} languages; the cells hold {MAX_LANGUAGES}")
-        cells = np.zeros(CELLS, np.uint64)
-        for bit, codes in enumerate(grams.values()):
+        cells = np.zeros((-(-len(grams) // WORD_BITS), CELLS), np.uint64)
+        filled = []
+        for number, codes in enumerate(grams.values()):
+            word, bit = cells[number // WORD_BITS], np.uint64(1 << number % WORD_BITS)
             for at in _cells(codes):
-                cells[at] |= np.uint64(1 << bit)
-        filled = [np.count_nonzero(cells & np.uint64(1 << bit)) / CELLS for bit in range(len(grams))]
+                word[at] |= bit
+            filled.append(np.count_nonzero(word & bit) / CELLS)
         return cls(list(grams), cells, np.array(filled) ** HASHES)
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: the share of its n-grams that the language has."""
-        scores = np.zeros((len(texts), len(self.languages)))
+        best, scores = np.zeros(len(texts), int), np.zeros(len(texts))
         first, size = 0, 0
         for i, text in enumerate(texts):
             size += len(text or "")
             if size >= CHUNK_BYTES or i == len(texts) - 1:
-                scores[first : i + 1] = self._shares(texts[first : i + 1])
+                best[first : i + 1], scores[first : i + 1] = self._best(texts[first : i + 1])
                 first, size = i + 1, 0
-        best = scores.argmax(axis=1) if self.languages else np.zeros(len(texts), int)
         known = [bool(self.languages and text and LETTER.search(text)) for text in texts]
         names = [self.languages[b] if k else UNKNOWN for b, k in zip(best, known)]
-        return names, np.where(known, scores.max(axis=1, initial=0), 0.0)
+        return names, np.where(known, scores, 0.0)
 
-    def _shares(self, texts: list[str | None]) -> np.ndarray:
+    def _best(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each text's language and its share; the first of equal ones."""
         codes, starts = gram_codes(texts)
-        found = np.where(codes == 0, np.uint64(0), np.uint64(2**64 - 1))
-        for at in _cells(codes):
-            found &= self.cells[at]
         total = np.maximum(np.add.reduceat((codes != 0).astype(np.int64), starts), 1)
-        shares = np.empty((len(texts), len(self.languages)))
-        for bit, chance in enumerate(self.false_positives):
-            hits = np.add.reduceat(((found >> np.uint64(bit)) & np.uint64(1)).astype(np.int64), starts)
-            shares[:, bit] = (hits / total - chance) / (1 - chance)
-        return np.clip(shares, 0, 1)
+        best, most = np.zeros(len(texts), int), np.zeros(len(texts))
+        for word, cells in enumerate(self.cells):
+            found = np.where(codes == 0, np.uint64(0), np.uint64(2**64 - 1))
+            for at in _cells(codes):
+                found &= cells[at]
+            first = word * WORD_BITS
+            for bit, chance in enumerate(self.false_positives[first : first + WORD_BITS]):
+                hits = np.add.reduceat(((found >> np.uint64(bit)) & np.uint64(1)).astype(np.int64), starts)
+                share = np.clip((hits / total - chance) / (1 - chance), 0, 1)
+                better = share > most
+                best[better], most[better] = first + bit, share[better]
+        return best, most
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,22 +138,21 @@ def fit_filters(labelled: DataFrame) -> LanguageFilters:
     )
     sample = usable.join(F.broadcast(shares), "lang").where("pmod(draw, 1000000) < share * 1000000")
     counts = sample.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram bigint, n bigint")
-    counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    top: dict[str, dict[int, float]] = {}
+    # Read once for every language.
+    counts = stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
+    top: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for lang in languages:
         rows = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(MODEL_GRAMS).collect()
-        total = sum(r["n"] for r in rows)
-        top[lang] = {r["gram"]: r["n"] / total for r in rows}
-    most: dict[int, float] = {}
-    for grams in top.values():
-        for gram, share in grams.items():
-            most[gram] = max(share, most.get(gram, 0))
-    return LanguageFilters.of(
-        {
-            lang: np.array([g for g, share in grams.items() if share >= COMMON_SHARE * most[g]], np.uint32)
-            for lang, grams in top.items()
-        }
-    )
+        n = np.array([r["n"] for r in rows], float)
+        top[lang] = np.array([r["gram"] for r in rows], np.uint32), n / n.sum()
+    if not top:
+        return LanguageFilters.of({})
+    _, number = np.unique(np.concatenate([grams for grams, _ in top.values()]), return_inverse=True)
+    shares = np.concatenate([share for _, share in top.values()])
+    most = np.zeros(number.max(initial=-1) + 1)
+    np.maximum.at(most, number, shares)
+    common = np.split(shares >= COMMON_SHARE * most[number], np.cumsum([len(grams) for grams, _ in top.values()])[:-1])
+    return LanguageFilters.of({lang: grams[own] for (lang, (grams, _)), own in zip(top.items(), common)})
 
 
 def predict_languages(docs: DataFrame, filters: LanguageFilters, text_col: str = "text") -> DataFrame:
