@@ -204,6 +204,12 @@ def test_more_languages_than_bits_of_a_cell(spark):
     assert filters.predict([text for text, *_ in rows[:70]])[0] == [lang for _, lang, _ in rows[:70]]
 
 
+def test_marks_without_a_sentence_count():
+    old, new = ["!!!", "...wait", "a\n?\nb", "..."], ["???", "wait", "a\nb", "..."]
+    digests = [version_sketches.paragraph_digests(texts) for texts in (old, new)]
+    assert version_sketches.likeness(*digests, len(old)) == pytest.approx([0, 1 / 2, 2 / 3, 1])
+
+
 def test_sketches_recover_the_difference():
     old = [f"Sentence {i}. Another {i}." for i in range(5)] + ["", "Same. Same. Same."]
     new = [*old[:4], "All new.", "", "Same. Same."]

@@ -17,7 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 
 # A paragraph is a line; long lines are cut at sentence ends, and sentences after 200 characters.
-PARAGRAPH = regex.compile(r"[^\n.!?]{1,200}[.!?]*")
+# Marks that no sentence precedes are a paragraph too.
+PARAGRAPH = regex.compile(r"[^\n.!?]{1,200}[.!?]*|[.!?]+")
 HASHES = 3
 FINGERPRINT_CELLS = 24
 GROWTH = 4
