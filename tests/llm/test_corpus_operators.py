@@ -133,6 +133,18 @@ def test_mixture_meets_its_targets(docs, rows):
     assert all(abs(words - target) <= 2 * mixing.BLOCK_WORDS for target, words in taken.items())
 
 
+def test_repeated_rows_get_their_own_words(spark):
+    text = " ".join(map(str, range(100)))
+    rows = spark.createDataFrame([(1, text, source, f"l{i}") for i, source in enumerate("aaaaaabbb")], "doc_id bigint, text string, source string, lang string")
+    wanted = Counter()
+    for r in mixing.mix_sources(rows, [3, 1], 0.6).collect():
+        wanted[r["source"]] += sum(p["words"] * p["times"] for p in r["pieces"])
+    found = Counter()
+    for r in mixing.take_mixture(rows, [3, 1], 0.6).collect():
+        found[r["source"]] += len(r["text"].split())
+    assert found == wanted and all(wanted.values())
+
+
 def test_slots_are_permuted():
     for n in (1, 2, 3, 7, 1000):
         assert sorted(mixing.permuted(np.arange(n), np.full(n, n), np.full(n, 5))) == list(range(n))

@@ -110,7 +110,7 @@ def mix_sources(
     source_col: str = "source",
     text_col: str = "text",
 ) -> DataFrame:
-    """What the mixture takes of each row: ``id, version, size, source_size, target, pieces``.
+    """What the mixture takes of each row: ``id, version, source, size, source_size, target, pieces``.
 
     ``version`` is the hash of the text. ``pieces`` lists the parts of the document by
     block: first word, words, and how many times they are taken, at most ``most``.
@@ -158,7 +158,7 @@ def mix_sources(
         .withColumn("words", F.least((F.col("block") + 1) * BLOCK_WORDS, end) - start - F.col("first"))
     )
     times = mixture_slots(spark, blocks, draws, seed).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    kept = ["id", "version", "size", "source_size", "target"]
+    kept = ["id", "version", "source", "size", "source_size", "target"]
     piece = F.when(F.col("times").isNotNull(), F.struct("first", "words", "times"))
     return (
         # Without the hint, Spark takes the slots for as few as the rows they are made from.
@@ -173,17 +173,29 @@ def take_mixture(docs: DataFrame, weights: list[float], share: float, most: int
     """``docs`` cut to what the mixture takes, with columns ``doc_id, text, source`` and others as they are.
 
     A document of which some words are taken twice has a second row with those words.
-    Documents of which nothing is taken have no row.
+    Documents of which nothing is taken have no row. Rows that repeat an id and text each
+    get pieces of their own, in the order of their other columns.
     """
-    pieces = mix_sources(docs, weights, share, most).select(F.col("id").alias("mixed_id"), F.col("version").alias("mixed_version"), "pieces")
-    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64("text") == F.col("mixed_version"))
+    mixed = mix_sources(docs, weights, share, most)
+    pieces = mixed.select(
+        *(F.col(c).alias(f"mixed_{c}") for c in ("id", "version", "source")), "pieces",
+        F.row_number().over(Window.partitionBy("id", "version", "source").orderBy("pieces")).alias("mixed_repeat"),
+    )
+    others = F.to_json(F.struct(*(c for c in docs.columns if c != "text")))
+    numbered = docs.withColumn("own_version", F.xxhash64("text")).withColumn(
+        "own_repeat", F.row_number().over(Window.partitionBy("doc_id", "own_version", "source").orderBy(others))
+    )
+    same = (
+        F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.col("own_version") == F.col("mixed_version"))
+        & F.col("source").cast("string").eqNullSafe(F.col("mixed_source")) & (F.col("own_repeat") == F.col("mixed_repeat"))
+    )
     words = F.regexp_extract_all("text", F.lit(f"{WORD}[\\x20\\x09-\\x0D]*"), F.lit(0))
     parts = F.filter("pieces", lambda p: p["times"] >= F.col("turn"))
     cut = lambda own: F.flatten(F.transform(parts, lambda p: F.slice(own, p["first"].cast("int") + 1, p["words"].cast("int"))))
     # As a variable of an outer function the words are found once, not again for every piece.
     taken = F.array_join(F.transform(F.array(words), cut)[0], "")
     return (
-        docs.join(pieces.dropDuplicates(["mixed_id", "mixed_version"]).where(F.size("pieces") > 0), same)
+        numbered.join(pieces.where(F.size("pieces") > 0), same)
         .withColumn("turn", F.explode(F.sequence(F.lit(1).cast("bigint"), F.array_max(F.col("pieces.times")))))
         .withColumn("text", taken)
         .select(docs.columns)
