@@ -193,6 +193,16 @@ def test_sentence_pieces_match_the_library(spark, docs, rows):
     assert found == {i: (library.encode(text or ""), text or "") for i, text, *_ in rows}
 
 
+def test_long_words_match_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, library = sentence_pieces.read_model(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(letters, k=n)) for letters in ("ab", "etaoins", "=-", "1,2", "的一是你é", " ") for n in (257, 3000)]
+    texts += ["=" * 1_000_000, "a" * 300_000, f"short {'the' * 200} short"]
+    encoded = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), model)
+    assert {i: ids for i, (ids,) in as_dict(encoded).items()} == {i: library.encode(text) for i, text in enumerate(texts)}
+
+
 @pytest.mark.parametrize("places, known", [([], 0), ([0, 1, 0, 2, 2, 1, 3], 0), ([4, 0, 70000, 5, 6, 5], 70000), ([3, 2], 4)])
 def test_places_of_words_round_trip(places, known):
     assert sentence_pieces.unpack_places(sentence_pieces.pack_places(places, known)).tolist() == places

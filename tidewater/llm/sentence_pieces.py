@@ -1,7 +1,8 @@
 """Encoding and decoding with a SentencePiece BPE model, as relations.
 
 1. Documents are cut into words once: a block of documents keeps a list of its distinct
-   words and, for every document, the places of its words in that list.
+   words and, for every document, the places of its words in that list. A very long word
+   is cut into its pieces here, as its lattice would grow with the square of its length.
 2. The lattice of each distinct word of the corpus: all substrings of bounded length,
    joined to the table of pieces and grouped by word.
 3. A fold over each lattice in order of merge priority joins what the model joins.
@@ -17,6 +18,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,8 @@ WORD = re.compile(rf"\n|{GAP}*[^\W\d_¹²³]+|{GAP}*(?:[^\w{GAP}\n]|[\d_¹²³])
 # A block ends with the document that brings it to so many words, a part of it likewise.
 BLOCK_WORDS = 1 << 21
 PART_WORDS = 1 << 17
+# Words of more characters are merged by a queue.
+LONG_WORD = 256
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -70,8 +74,41 @@ def read_model(path: str) -> PieceModel:
     return PieceModel(pieces, ids, sorted(byte_of, key=byte_of.get), hexes, max(map(len, pieces)))
 
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall(GAP + text.replace(" ", GAP)) if text else []
+def merged(word: str, ranks: dict[str, int]) -> list[str]:
+    """The texts of a word's pieces, and characters without one, in time that grows almost with its length.
+
+    The best pair of neighbours is joined first, the leftmost of equal ones. Each text
+    encoded on its own gives the same piece again, as nothing outside took part in it.
+    """
+    after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+    queue = [(ranks[word[i : i + 2]], i, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+    heapify(queue)
+    while queue:
+        _, start, end = heappop(queue)
+        middle = after[start]
+        if not start < middle < end or after[middle] != end:
+            continue  # one of the two was joined with another before
+        after[start], after[middle] = end, 0
+        pairs = [(before[start], end)] if start else []
+        if end < len(word):
+            before[end] = start
+            pairs.append((start, after[end]))
+        for pair in pairs:
+            rank = ranks.get(word[slice(*pair)])
+            if rank is not None:
+                heappush(queue, (rank, *pair))
+    texts, at = [], 0
+    while at < len(word):
+        texts.append(word[at : after[at]])
+        at = after[at]
+    return texts
+
+
+def words_of(text: str | None, ranks: dict[str, int]) -> list[str]:
+    words = WORD.findall(GAP + text.replace(" ", GAP)) if text else []
+    if max(map(len, words), default=0) <= LONG_WORD:
+        return words
+    return [part for word in words for part in (merged(word, ranks) if len(word) > LONG_WORD else [word])]
 
 
 def pack_places(places: list[int], known: int) -> bytes:
@@ -98,7 +135,7 @@ def unpack_places(packed: bytes) -> np.ndarray:
 BLOCKS = "block bigint, words array<string>, ids array<bigint>, sizes array<int>, places binary"
 
 
-def _blocks(batches: Batches) -> Batches:
+def _blocks(batches: Batches, ranks: dict[str, int]) -> Batches:
     """Parts of blocks (``ids``, ``sizes`` in words, ``places``), then the ``words`` of each block."""
     schema = pa.schema({"block": pa.int64(), "words": pa.list_(pa.string()), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "places": pa.binary()})
     block = TaskContext.get().partitionId() << 32
@@ -115,7 +152,7 @@ def _blocks(batches: Batches) -> Batches:
     for batch in batches:
         for doc, text in zip(batch.column("id").to_pylist(), batch.column("text")):
             before = len(places)
-            places.extend(map(place.__getitem__, words_of(text.as_py())))
+            places.extend(map(place.__getitem__, words_of(text.as_py(), ranks)))
             ids.append(doc)
             sizes.append(len(places) - before)
             if len(places) + len(ids) >= PART_WORDS:
@@ -203,7 +240,8 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
     Null and empty texts have no pieces. Rows that repeat an id are encoded one by one.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    blocks = stored(rows.mapInArrow(_blocks, BLOCKS), "word-blocks")
+    ranks = docs.sparkSession.sparkContext.broadcast({piece: rank for rank, piece in enumerate(model.pieces)})
+    blocks = stored(rows.mapInArrow(lambda batches: _blocks(batches, ranks.value), BLOCKS), "word-blocks")
     words = blocks.select("block", F.posexplode("words").alias("place", "word"))
     used = words.join(encode_words(words.select("word").distinct(), model), "word").select(F.col("block").alias("word_block"), "place", "ids")
     parts = blocks.where("places is not null").select("block", "ids", "sizes", "places")
