@@ -51,3 +51,21 @@ def test_retry_counts_and_later_run_replaces_same_day(spark):
     assert (audit[3]["timeouts"], audit[3]["landed"], audit[3]["records"]) == (1, False, 0)
     landed = ingest.ingest_market_pages(spark, root).collect()
     assert {(r["run_id"], r["id"]) for r in landed} == {(2, "c10")}
+
+
+def test_first_page_empty_reads_as_no_rows(spark):
+    root = api_root(spark, [(1, T, 1, 1, 200, "[]")])
+    assert ingest.src_market_pages(spark, root, 1).collect() == []
+
+
+@pytest.mark.parametrize(
+    "body, bad, landed",
+    [
+        ('[{"id": "a"}] x', 1, False), ("[1][2]", 1, False), ('[{"id": "a", "id": "b"}]', 0, True),
+        ('{"data": []}', 0, False), ("", 1, False), (None, 1, False), ('[{"p": NaN}]', 1, False),
+    ],
+)
+def test_bodies_are_judged_alike_by_audit_and_ingest(spark, body, bad, landed):
+    """Made up for the test: bodies that some JSON readers take and others refuse."""
+    [row] = ingest.fetch_error_audit(spark, api_root(spark, [(1, T, 1, 1, 200, body)])).collect()
+    assert (row["bad_bodies"], row["landed"], row["records"]) == (bad, landed, int(landed))

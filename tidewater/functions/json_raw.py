@@ -13,7 +13,7 @@ import sys
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, StringType
 
 # Ship this module's code with the UDFs, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -105,6 +105,15 @@ def array_element_texts(text: str | None) -> list[str] | None:
         return None
 
 
+def is_json(text: str | None) -> bool:
+    """Whether ``text`` is one valid JSON document of any kind."""
+    try:
+        json.loads(text or "", parse_constant=_reject_constant)
+    except ValueError:
+        return False
+    return True
+
+
 def data_field_texts(body: str) -> list[list[dict[str, str | None]]] | None:
     """Per element of a document's ``data`` array, its (key, text) pairs as written.
 
@@ -139,3 +148,9 @@ def json_array_elements(texts: pd.Series) -> pd.Series:
 def document_records_as_written(bodies: pd.Series) -> pd.Series:
     """Records of Bronze documents as text-only JSON objects; an invalid body raises."""
     return bodies.map(lambda b: None if b is None else data_records_text_only(b))
+
+
+@F.pandas_udf(BooleanType())
+def valid_json(texts: pd.Series) -> pd.Series:
+    """By the same decoder as ``json_array_elements``, for documents of any kind."""
+    return texts.map(is_json).astype(bool)

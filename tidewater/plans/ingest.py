@@ -9,14 +9,17 @@ first request; a later successful run on the same day replaces the earlier one.
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date, datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.json_raw import json_array_elements
+from tidewater.functions.json_raw import json_array_elements, valid_json
 from tidewater.plans.common import log
 from tidewater.session import ensure_utc, new_run_dir
 from tidewater.sinks.bronze import read_envelopes, write_envelopes
-from tidewater.sources.market_api import IngestFailedError
+from tidewater.sources.market_api import IngestFailedError, read_pages
 from tidewater.sources.tables import API_RESPONSES, read_spread
 
 # Run whose pages the paged source reads when no run is named.
@@ -138,8 +141,6 @@ def read_run(api: DataFrame, run_id: int) -> DataFrame:
     if bad or present != last:
         raise IngestFailedError(f"run {run_id} failed: pages {[(r['page'], r['status_code']) for r in bad]}")
     recs = wanted.select("page", F.posexplode("elements").alias("pos", "record"))
-    if recs.isEmpty():
-        raise IngestFailedError(f"run {run_id} returned no records")
     out = with_id_and_time(recs.withColumn("pos", F.col("pos").cast("int")))
     return out.select("page", "pos", "id", "last_updated", "record").orderBy("page", "pos")
 
@@ -149,12 +150,13 @@ def fetch_error_audit(spark: SparkSession, root: str) -> DataFrame:
     api = responses(spark, root)
     pages = counted_pages(api).drop("body").persist()
     outcomes = run_outcomes(api, pages)
-    attempts = api.groupBy("run_id").agg(
+    judged = api.withColumn("_bad_body", F.when(F.col("status_code") == 200, ~valid_json("body")))
+    attempts = judged.groupBy("run_id").agg(
         F.count_distinct("page").cast("int").alias("pages"),
         F.count(F.lit(1)).cast("int").alias("attempts"),
         F.count_if(F.col("status_code").isNotNull() & (F.col("status_code") != 200)).cast("int").alias("http_errors"),
         F.count_if(F.col("status_code").isNull()).cast("int").alias("timeouts"),
-        F.count_if((F.col("status_code") == 200) & F.try_parse_json("body").isNull()).cast("int").alias("bad_bodies"),
+        F.count_if("_bad_body").cast("int").alias("bad_bodies"),
     )
     landed = pages.join(outcomes.where("succeeded").select("run_id", "last_page"), "run_id").where(
         F.col("page") <= F.col("last_page")
@@ -169,3 +171,68 @@ def fetch_error_audit(spark: SparkSession, root: str) -> DataFrame:
         )
     )
 
+
+def land_runs(
+    spark: SparkSession, url_template: str, runs: dict[int, datetime], bronze: str, per_page: int = 250,
+    max_pages: int | None = None, timeout: float = 10.0,
+) -> dict[int, date]:
+    """Ingest live runs side by side and land each under its UTC day; returns the days of those that landed.
+
+    ``runs`` holds the start of each run; no two may share a day, as one would replace the
+    other. A run with a failed page or without records is reported and changes nothing.
+    """
+    days = {run: start.astimezone(timezone.utc).date() for run, start in runs.items()}
+    if len(set(days.values())) < len(runs):
+        raise ValueError("two of the runs land on the same day")
+    # Kept as received: asking the API again could give other pages.
+    received = f"{new_run_dir(spark, 'received-pages')}/pages"
+    read_pages(spark, url_template, list(runs), per_page, max_pages, timeout).write.parquet(received)
+    pages = spark.read.parquet(received)
+    outcomes = pages.groupBy("run_id").agg(F.count("pos").alias("records"), F.max(F.when(F.col("records").isNull(), F.col("page"))).alias("failed"))
+    landed = []
+    for run, records, failed in outcomes.collect():  # one row per run
+        if failed is None and records:
+            landed.append((run, days[run], runs[run].astimezone(timezone.utc).replace(tzinfo=None).isoformat()))
+        else:
+            log.warning("run %s landed nothing: %s", run, f"page {failed} failed" if failed else "no records")
+    if landed:
+        starts = spark.createDataFrame(landed, "run_id BIGINT, ingest_date DATE, ingestion_time STRING")
+        write_envelopes(pages.where("pos IS NOT NULL").join(starts, "run_id"), bronze)
+    return {run: day for run, day, _ in landed}
+
+
+def land_run(spark: SparkSession, url_template: str, run_id: int, started_at: datetime, bronze: str, **options: object) -> None:
+    """Ingest one live run; raises, and leaves Bronze as it is, when a page fails or no records come."""
+    if not land_runs(spark, url_template, {run_id: started_at}, bronze, **options):
+        raise IngestFailedError(f"run {run_id} landed nothing")
+
+
+def ingest_live_runs(
+    spark: SparkSession, url_template: str, runs: dict[int, datetime], bronze: str, **options: object
+) -> DataFrame:
+    """Land live runs in the order of their starts, and return what Bronze held when each ended.
+
+    Runs of different days are read side by side. Later runs of a day replace the day's
+    earlier ones.
+    """
+    ensure_utc(spark)
+    turns: dict[int, dict[int, datetime]] = {}
+    seen: Counter[date] = Counter()
+    for run, start in sorted(runs.items(), key=lambda item: (item[1], item[0])):
+        day = start.astimezone(timezone.utc).date()
+        turns.setdefault(seen[day], {})[run] = start
+        seen[day] += 1
+    held = f"{new_run_dir(spark, 'live-runs')}/records"
+    columns = ["id", "symbol", "name", "last_updated"]
+    schema = "run_id BIGINT, ingest_date DATE, page INT, pos INT, " + ", ".join(f"{c} STRING" for c in columns)
+    spark.createDataFrame([], schema).write.parquet(held)
+    for turn in turns.values():
+        landed = land_runs(spark, url_template, turn, bronze, **options)
+        if landed:
+            days = spark.createDataFrame(list(landed.items()), "run_id BIGINT, ingest_date DATE")
+            records = read_envelopes(spark, bronze).join(F.broadcast(days), "ingest_date").select(
+                "run_id", "ingest_date", "page", F.posexplode("data").alias("pos", "record")
+            )
+            fields = [F.get_json_object("record", f"$.{c}").alias(c) for c in columns]
+            records.select("run_id", "ingest_date", "page", "pos", *fields).write.mode("append").parquet(held)
+    return spark.read.schema(schema).parquet(held)
