@@ -10,6 +10,7 @@ TABLES = [
     "bronze_docs",
     "api_responses",
     "silver_history",
+    "silver_archive",
     "gold_coin_versions",
     "gold_time_versions",
     "gold_fact_versions",

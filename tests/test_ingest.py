@@ -4,7 +4,8 @@ import json
 import pytest
 
 from tests.helpers import new_root, write_table
-from tidewater.plans import ingest
+from tidewater.operators.clean import EmptyInputError
+from tidewater.plans import ingest, warehouse
 
 API_SCHEMA = (
     "request_id BIGINT, run_id BIGINT, requested_at TIMESTAMP, vs_currency STRING, order_by STRING, page INT, "
@@ -69,3 +70,11 @@ def test_bodies_are_judged_alike_by_audit_and_ingest(spark, body, bad, landed):
     """Made up for the test: bodies that some JSON readers take and others refuse."""
     [row] = ingest.fetch_error_audit(spark, api_root(spark, [(1, T, 1, 1, 200, body)])).collect()
     assert (row["bad_bodies"], row["landed"], row["records"]) == (bad, landed, int(landed))
+
+
+def test_daily_job_stops_before_any_overwrite_when_nothing_landed(spark, sf001):
+    before = warehouse.market_api_to_warehouse(spark, sf001).count()
+    root = api_root(spark, [(1, T, 1, 1, None, None), (2, T, 1, 1, 500, "<html>")])
+    with pytest.raises(EmptyInputError):
+        warehouse.market_api_to_warehouse(spark, root)
+    assert warehouse.warehouse_rows(spark).count() == before > 0

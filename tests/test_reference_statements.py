@@ -14,6 +14,8 @@ from tidewater.plans import (
     feed_sql,
     gold,
     gold_sql,
+    history,
+    history_sql,
     ingest,
     silver,
     silver_sql,
@@ -80,6 +82,7 @@ CASES = [
     (dashboards.project_fact, dashboards_sql.PROJECT_FACT),
     (dashboards.conform_for_warehouse, dashboards_sql.CONFORM_FOR_WAREHOUSE),
     (dashboards.preview_rows, dashboards_sql.PREVIEW_ROWS),
+    (warehouse.market_api_to_warehouse, bronze_sql.MARKET_API_TO_WAREHOUSE),
     (warehouse.publish_warehouse, dashboards_sql.PUBLISH_WAREHOUSE),
     (warehouse.sink_full_refresh, dashboards_sql.SINK_FULL_REFRESH),
     (warehouse.validate_load_counts, dashboards_sql.VALIDATE_LOAD_COUNTS),
@@ -98,6 +101,7 @@ CASES = [
     (bronze.bronze_docs_to_silver, bronze_sql.BRONZE_DOCS_TO_SILVER),
     (bronze.replay_all_layers, bronze_sql.REPLAY_ALL_LAYERS),
     (audit.table_shapes, bronze_sql.TABLE_SHAPES),
+    (history.silver_history_from_feed, history_sql.SILVER_HISTORY_FROM_FEED),
 ]
 
 ORDERED = {dashboards.coin_history}

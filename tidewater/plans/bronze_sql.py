@@ -142,6 +142,14 @@ REPLAY_ALL_LAYERS = _bronze_silver() + (
     "UNION ALL SELECT 'fact', count(*) FROM kept"
 )
 
+MARKET_API_TO_WAREHOUSE = _bronze_silver().replace("WITH ", f"WITH {_PAGES}, {_LANDED}, bronze_docs AS (SELECT strftime(ingest_date, '%Y/%m/%d') || printf('/%010d', page) AS path, '{{\"data\":' || body || '}}' AS body FROM landed), ", 1) + (
+    ", coins AS (SELECT id, symbol, name, row_number() OVER (ORDER BY min((path, pos)), id, symbol, name) AS crypto_key FROM kept GROUP BY id, symbol, name), "
+    "times AS (SELECT \"timestamp\", row_number() OVER (ORDER BY min((path, pos)), \"timestamp\") AS date_key FROM kept GROUP BY \"timestamp\") "
+    "SELECT crypto_key, date_key, id, symbol, name, date, hour, minute, current_price, market_cap, market_cap_rank, total_volume, high_24h, low_24h, "
+    "price_change_24h, price_change_percentage_24h, circulating_supply, max_supply, ath "
+    "FROM kept JOIN coins USING (id, symbol, name) JOIN times USING (\"timestamp\")"
+)
+
 TABLE_SHAPES = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows, CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INTEGER) AS columns FROM {t}"
     for t in ["feed_records", "bronze_docs", "api_responses", "silver_history", "gold_coin_versions", "gold_time_versions", "gold_fact_versions"]

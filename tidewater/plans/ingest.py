@@ -105,22 +105,28 @@ def landed_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
     return page_records(pages, winners), outcomes
 
 
-def ingest_market_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Land every day's latest successful run as Bronze envelopes, one per page."""
+def land_recorded_runs(spark: SparkSession, root: str, bronze: str) -> DataFrame:
+    """Land every day's latest successful run as Bronze envelopes, one per page; returns their records."""
     recs, outcomes = landed_records(spark, root)
-    failed = [r["run_id"] for r in outcomes.where(~F.col("succeeded")).select("run_id").collect()]
-    if failed:
-        log.warning("ingest runs that failed and landed nothing: %s", failed)
-    bronze = new_run_dir(spark, "bronze")
+    failed = outcomes.where(~F.col("succeeded")).select("run_id").persist()
+    if not failed.isEmpty():
+        some = [r["run_id"] for r in failed.orderBy("run_id").limit(20).collect()]
+        log.warning("%s ingest runs failed and landed nothing, among them %s", failed.count(), some)
+    failed.unpersist()
     write_envelopes(recs.withColumn("ingestion_time", iso_text(F.col("started_at"))), bronze)
+    return recs
+
+
+def ingest_market_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Land every day's latest successful run as Bronze envelopes, one per page."""
+    recs = land_recorded_runs(spark, root, new_run_dir(spark, "bronze"))
     return with_id_and_time(recs).select("run_id", "ingest_date", "page", "pos", "id", "last_updated")
 
 
 def sink_bronze_json(spark: SparkSession, root: str) -> DataFrame:
     """Land runs as Bronze envelopes and read them back, one row per envelope."""
-    recs, _ = landed_records(spark, root)
     bronze = new_run_dir(spark, "bronze")
-    write_envelopes(recs.withColumn("ingestion_time", iso_text(F.col("started_at"))), bronze)
+    land_recorded_runs(spark, root, bronze)
     back = read_envelopes(spark, bronze)
     return back.select("ingest_date", "page", "ingestion_time", F.size("data").cast("int").alias("records"))
 

@@ -249,14 +249,18 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_version_replay(spark: SparkSession, root: str, values_per_bucket: int = 200_000) -> DataFrame:
-    """For each landing day d, the Silver version over every row landed by d.
+    """For each landing day d, the Silver version over every row landed by d."""
+    return daily_versions(typed_feed(spark, root), values_per_bucket)
+
+
+def daily_versions(typed: DataFrame, values_per_bucket: int = 200_000) -> DataFrame:
+    """``run_date, rows_in, rows_kept, max_supply_fill`` per landing day of typed feed rows.
 
     Counts are running sums over a per-day table (one row per day). The fill of day d
     is the exact median of all ``max_supply`` values landed by d. The values are cut
     into ordered buckets; running counts per bucket and calendar day tell which bucket
     holds a day's median, and only that bucket's values are ranked for the day.
     """
-    typed = typed_feed(spark, root)
     others = clean.complete_rows([c for c in clean.SILVER_REQUIRED if c != "max_supply"])
     # One row per landing day, read three times: small, so kept in memory.
     per_day = typed.groupBy("ingest_date").agg(

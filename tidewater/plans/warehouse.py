@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.clean import require_non_empty
+from tidewater.operators.keys import lead_string_prefix
 from tidewater.operators.versions import at_version, latest_complete_version
-from tidewater.plans.common import log
+from tidewater.plans.bronze import BRONZE_KEEP, write_bronze_silver
+from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.plans.dashboards import conform_time_dimension, published
-from tidewater.session import shared_root
+from tidewater.plans.feed import build_star_from_landed_silver
+from tidewater.plans.gold import publish_star
+from tidewater.plans.ingest import land_recorded_runs
+from tidewater.schema import CALENDAR, IDENTITY, MEASURES
+from tidewater.session import new_run_dir, shared_root
 from tidewater.sinks import warehouse
+from tidewater.sinks.bronze import stored_documents
 
 DATABASE = "tidewater_warehouse"
 
@@ -100,3 +110,29 @@ def validate_load_counts(spark: SparkSession, root: str) -> DataFrame:
 def validate_loaded_dates(spark: SparkSession, root: str) -> DataFrame:
     load_latest(spark, root)
     return loaded_dates(spark)
+
+
+def warehouse_rows(spark: SparkSession, database: str = DATABASE) -> DataFrame:
+    """The warehouse's fact rows with what both dimensions say of them."""
+    coins, dates, facts = (spark.table(f"{database}.{table}") for table in ("DIM_CRYPTO", "DIM_DATE", "FACT_CRYPTO_SNAPSHOT"))
+    joined = facts.join(coins, "CRYPTO_KEY").join(dates, "DATE_KEY")
+    wanted = ["crypto_key", "date_key", *IDENTITY, *(c for c in CALENDAR if c in ("date", "hour", "minute")), *MEASURES]
+    return joined.select(*[F.col(c.upper()).alias(c) for c in wanted])
+
+
+def market_api_to_warehouse(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, lake: str | None = None
+) -> DataFrame:
+    """The daily job from end to end: recorded API runs to Bronze, Silver, Gold and the warehouse.
+
+    Every layer is written before the next reads it, under ``lake`` (a fresh folder of the
+    shared root when not given). Failed runs are reported and add nothing. Where no run
+    landed, the job stops before it overwrites anything.
+    """
+    lake = lake or new_run_dir(spark, "daily-job")
+    require_non_empty(land_recorded_runs(spark, root, f"{lake}/bronze"), "daily job")
+    silver = write_bronze_silver(spark, stored_documents(spark, f"{lake}/bronze"), f"{lake}/silver", run_ts)
+    built = build_star_from_landed_silver(silver, BRONZE_KEEP, lambda members: lead_string_prefix(members, "first_seq.path"))
+    publish_star(spark, built, f"{lake}/gold", run_date_of(run_ts))
+    publish_tables(spark, *(spark.read.parquet(f"{lake}/gold/{name}") for name in ("dim_crypto", "dim_date", "fact")))
+    return warehouse_rows(spark)

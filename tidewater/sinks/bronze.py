@@ -42,6 +42,14 @@ def write_envelopes(records: DataFrame, path: str) -> None:
     )
 
 
+def stored_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Envelopes written by ``write_envelopes`` as documents: ``path`` (``YYYY/MM/DD/`` and the page) and ``body``."""
+    lines = spark.read.text(path)
+    page = F.from_json("value", "page INT", {"mode": "FAILFAST"})["page"]
+    file = F.format_string("/raw-%010d.json", page)
+    return lines.select(F.concat(F.date_format("ingest_date", "yyyy/MM/dd"), file).alias("path"), F.col("value").alias("body"))
+
+
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:
     """Envelopes written by ``write_envelopes``: ingest_date, ingestion_time, page and
     data, the records exactly as stored."""

@@ -8,6 +8,7 @@ FEED_RECORDS = "feed_records"
 BRONZE_DOCS = "bronze_docs"
 API_RESPONSES = "api_responses"
 SILVER_HISTORY = "silver_history"
+SILVER_ARCHIVE = "silver_archive"
 GOLD_COINS = "gold_coin_versions"
 GOLD_TIMES = "gold_time_versions"
 GOLD_FACTS = "gold_fact_versions"
