@@ -52,7 +52,7 @@ def test_incremental_staging_equals_batch_with_a_late_file(spark):
 def test_latest_state_keeps_newest_even_with_late_rows(spark):
     out = new_root()
     landing = f"{out}/landing"
-    log = state.UpsertLog(f"{out}/state", ["id"])
+    log = state.coin_state_table(spark, f"{out}/state")
     first = [feed_row(0, last_updated="2025-01-02T00:00:00Z", price="2")]
     late = [feed_row(1, last_updated="2025-01-01T00:00:00Z", price="1"), feed_row(2, coin=" BETA ", price="7")]
     for rows in (first, late):

@@ -2,9 +2,7 @@
 
 A streaming aggregation keeps the running state per key in Spark's state store (no
 watermark, so late rows still update their key). Each micro-batch emits the keys it
-changed; ``UpsertLog`` stores them as the batch's partition, and readers resolve each
-key to its newest batch. Rewriting a batch id (after a restart) replaces it, so the
-log is idempotent.
+changed, which replace their rows in a ``MergedTable``.
 """
 
 from __future__ import annotations
@@ -13,37 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import normalize_identity
+from tidewater.streaming.merged import MergedTable
 
 
-class UpsertLog:
-    """A table of per-batch upserts keyed by ``keys``; the newest batch wins."""
+def coin_state_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of ``latest_coin_updates``: one row per coin."""
+    schema = "id STRING, last_updated TIMESTAMP, current_price DOUBLE, total_volume DOUBLE, market_cap DOUBLE"
+    return MergedTable(path, schema, ["id"]).create(spark)
 
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path)
-        )
+def heatmap_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table of ``heatmap_updates``: one row per coin and day."""
+    return MergedTable(path, "id STRING, date DATE, change_sum DOUBLE, snapshots BIGINT", ["id", "date"]).create(spark)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
-        newest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return newest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
-
-def run_upserts(updates: DataFrame, log: UpsertLog, checkpoint: str) -> None:
-    """Run a streaming aggregation in update mode into ``log`` until caught up."""
+def run_upserts(updates: DataFrame, table: MergedTable, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode into ``table`` until caught up."""
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(log.write)
+        .foreachBatch(lambda changed, batch_id: table.merge(changed, changed, batch_id))
         .trigger(availableNow=True)
         .start()
     )
