@@ -27,6 +27,7 @@ from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,24 +43,32 @@ MARKS = b"#$%&*|"
 
 # A shard ends with the document that brings it to so many words and documents.
 SHARD_WORDS = 1 << 21
-# The lower bits of a word's number tell it from words whose hash has the same upper bits.
-LOW_BITS = 16
 # Copies of one text meet in so many tasks.
 SLICES = 64
 
 FACTS = pa.schema([("id", pa.int64()), ("part", pa.string()), ("digest", pa.binary()), ("fails", pa.int32())])
 SHARD = pa.schema([
     ("shard", pa.int64()), *((field.name, pa.list_(field.type)) for field in FACTS),
-    ("sizes", pa.list_(pa.int32())), ("places", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32())), ("words", pa.list_(pa.binary())),
+    ("sizes", pa.list_(pa.int32())), ("words", pa.list_(pa.binary())), ("places", pa.binary()), ("counts", pa.binary()),
 ])
 SHARD_TYPE = (
     "shard bigint, id array<bigint>, part array<string>, digest array<binary>, fails array<int>, "
-    "sizes array<int>, places array<int>, counts array<int>, words array<binary>"
+    "sizes array<int>, words array<binary>, places binary, counts binary"
 )
 
 Batches = Iterator[pa.RecordBatch]
 
 
+def pack(values: array) -> bytes:
+    """Compress integers byte by byte, as the upper bytes of most are 0."""
+    return zstandard.ZstdCompressor().compress(np.array(values, np.int32).view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def _shards(batches: Batches, max_capitals: int) -> Batches:
     """Shards of documents ``(id, part, text)``, with the filters on characters applied."""
     number = TaskContext.get().partitionId() << 32
@@ -68,12 +77,8 @@ def _shards(batches: Batches, max_capitals: int) -> Batches:
     lists, places, counts = defaultdict(list), array("i"), array("i")
 
     def shard() -> pa.RecordBatch:
-        own = {**lists, "places": np.array(places), "counts": np.array(counts), "words": list(place)}
-        columns = [pa.array([number])]
-        for field in list(SHARD)[1:]:
-            values = pa.array(own[field.name], field.type.value_type)
-            columns.append(pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values))
-        return pa.RecordBatch.from_arrays(columns, SHARD.names)
+        own = {"shard": number, **lists, "words": list(place), "places": pack(places), "counts": pack(counts)}
+        return pa.RecordBatch.from_pylist([own], SHARD)
 
     for batch in batches:
         for doc, part, text in zip(batch.column("id").to_pylist(), batch.column("part").to_pylist(), batch.column("text")):
@@ -100,13 +105,14 @@ def _shards(batches: Batches, max_capitals: int) -> Batches:
 
 def _matrix_rows(shard: pa.Table, words: pa.Table) -> pa.Table:
     """The documents of a shard with the common numbers of their terms."""
-    own = {name: shard.column(name).combine_chunks().flatten() for name in shard.column_names if name not in ("shard", "words")}
+    own = {name: shard.column(name).combine_chunks().flatten() for name in (*FACTS.names, "sizes")}
+    places, counts = (unpack(shard.column(name)[0].as_py()) for name in ("places", "counts"))
     terms = np.empty(len(words), np.int64)
     terms[words.column("place").to_numpy()] = words.column("term").to_numpy()
     offsets = pa.array(np.concatenate([[0], np.cumsum(own["sizes"].to_numpy())]), pa.int32())
     rows = {name: own[name] for name in FACTS.names}
-    rows["terms"] = pa.ListArray.from_arrays(offsets, pa.array(terms[own["places"].to_numpy()]))
-    rows["counts"] = pa.ListArray.from_arrays(offsets, own["counts"])
+    rows["terms"] = pa.ListArray.from_arrays(offsets, pa.array(terms[places]))
+    rows["counts"] = pa.ListArray.from_arrays(offsets, pa.array(counts))
     return pa.table(rows)
 
 
@@ -117,9 +123,11 @@ def term_matrix(docs: DataFrame, max_capitals: int) -> DataFrame:
     """
     shards = stored(docs.mapInArrow(lambda batches: _shards(batches, max_capitals), SHARD_TYPE), "term-shards")
     words = shards.select(F.col("shard").alias("in_shard"), F.posexplode("words").alias("place", "word"))
-    words = words.withColumn("upper", F.shiftleft(F.shiftright(F.xxhash64("word"), LOW_BITS), LOW_BITS))
-    number = F.dense_rank().over(Window.partitionBy("upper").orderBy("word"))
-    words = words.select("in_shard", "place", (F.col("upper") + number).alias("term"))
+    # Words with one hash are told apart by their order.
+    number = F.dense_rank().over(Window.partitionBy("hash").orderBy("word"))
+    words = words.withColumn("hash", F.hash("word")).select(
+        "in_shard", "place", (F.shiftleft(F.col("hash").cast("bigint"), 32) + number).alias("term")
+    )
     return (
         shards.drop("words").groupBy("shard").cogroup(words.groupBy("in_shard"))
         .applyInArrow(_matrix_rows, "id bigint, part string, digest binary, fails int, terms array<bigint>, counts array<int>")
