@@ -52,12 +52,13 @@ def dropped_line_bitmaps(docs: DataFrame, min_chars: int, min_docs: int) -> Data
         keys.select("h1", "h2", "slice", "id", first_of_doc.cast("int").alias("first"))
         .groupBy("h1", "h2", "slice")
         .agg(F.sum("first").alias("docs"), F.max("id").alias("last"))
-        .groupBy("h1", "h2")
-        .agg(F.sum("docs").alias("docs"), F.max("last").alias("last"))
-        .where(F.col("docs") >= min_docs)
     )
+    # Every slice of a line learns the line's totals; there are at most ``SLICES`` of them.
+    of_line = Window.partitionBy("h1", "h2")
+    totals = [F.sum("docs").over(of_line).alias("docs"), F.max("last").over(of_line).alias("last")]
+    holders = holders.select("h1", "h2", "slice", *totals).where(F.col("docs") >= min_docs)
     return (
-        lines.join(holders, ["h1", "h2"])
+        lines.join(holders, ["h1", "h2", "slice"])
         .where(~F.col("id").eqNullSafe(F.col("last")))
         .repartition("id", "version")
         .groupBy("id", "version", F.expr(f"pos div {WORD_BITS}").cast("int").alias("word"))
@@ -91,7 +92,7 @@ def drop_repeated_lines(
     removed = F.struct(
         F.col("version"), F.size(_lines(F.col("text"))).alias("n_lines"), F.filter(numbered, lambda x: bit(x["pos"]) == 1).alias("lines")
     )
-    joined = rows.join(marks.hint("shuffle_hash"), same, "left").select(
+    joined = rows.join(marks, same, "left").select(
         "row",
         F.size(_lines(F.col("text"))).cast("bigint").alias("_n_lines"),
         F.coalesce(
