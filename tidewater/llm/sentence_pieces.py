@@ -36,7 +36,7 @@ GAP = "▁"  # how pieces write a space
 WORD = re.compile(rf"\n|{GAP}*[^\W\d_¹²³]+|{GAP}*(?:[^\w{GAP}\n]|[\d_¹²³])+|{GAP}+")
 
 # A block ends with the document that brings it to so many words, a part of it likewise.
-BLOCK_WORDS = 1 << 21
+BLOCK_WORDS = 1 << 20
 PART_WORDS = 1 << 17
 # Words of more characters are merged by a queue.
 LONG_WORD = 256
