@@ -101,6 +101,7 @@ CASES = [
     (bronze.bronze_docs_to_silver, bronze_sql.BRONZE_DOCS_TO_SILVER),
     (bronze.replay_all_layers, bronze_sql.REPLAY_ALL_LAYERS),
     (audit.table_shapes, bronze_sql.TABLE_SHAPES),
+    (feed.gold_star_by_coin_version, feed_sql.GOLD_STAR_BY_COIN_VERSION),
     (history.silver_history_from_feed, history_sql.SILVER_HISTORY_FROM_FEED),
 ]
 

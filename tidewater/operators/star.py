@@ -297,3 +297,21 @@ def coin_periods(rows: DataFrame) -> DataFrame:
         F.lead("last_updated").over(by_time).alias("valid_to"),
     )
     return periods.withColumn("is_current", F.col("valid_to").isNull())
+
+
+def with_period_in_force(rows: DataFrame, periods: DataFrame, time: str = "last_updated") -> DataFrame:
+    """``rows`` with ``version, symbol, name`` of the period of ``coin_periods`` that held at ``time``, or NULLs.
+
+    ``rows`` has an ``id`` and none of these columns. Periods are laid out by day up to the
+    coin's last row, and rows meet only those of their coin and day. So the rows of one
+    coin are spread over its days, and its other periods are never looked at.
+    """
+    ends = rows.groupBy(F.col("id").alias("_id")).agg(F.max(time).alias("_last"))
+    until = F.least(F.coalesce("valid_to", "_last"), F.col("_last"))
+    days = periods.join(ends, F.col("id") == F.col("_id")).where(F.col("valid_from") <= F.col("_last")).select(
+        "_id", "version", "symbol", "name", "valid_from", "valid_to",
+        F.explode(F.sequence(F.to_date("valid_from"), F.to_date(until))).alias("_day"),
+    )
+    holds = (F.col("valid_from") <= F.col(time)) & (F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to")))
+    met = (F.col("id") == F.col("_id")) & (F.to_date(time) == F.col("_day")) & holds
+    return rows.join(days, met, "left").drop("_id", "_day", "valid_from", "valid_to")

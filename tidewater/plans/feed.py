@@ -10,16 +10,17 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import analytics, clean, star
 from tidewater.operators.keys import lead_day_page_pos, lead_string_prefix
-from tidewater.plans.common import DEFAULT_RUN_TS, run_date_of
+from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.plans.gold import publish_star
-from tidewater.plans.silver import KEEP, SILVER_COLUMNS, feed, write_silver
-from tidewater.schema import SILVER_VALUES
+from tidewater.plans.silver import KEEP, SILVER_COLUMNS, dim_crypto_history, feed, typed_feed, write_silver
+from tidewater.schema import MEASURES, SILVER_VALUES
 from tidewater.session import new_run_dir
+from tidewater.sinks.lake import write_version
 from tidewater.sources.tables import FEED_RECORDS, read_table
 
 
@@ -82,3 +83,32 @@ def gold_from_staging(spark: SparkSession, staged: DataFrame, lake: str, run_ts:
     stored = spark.read.parquet(f"{lake}/silver").where(F.col("run_date") == F.lit(run_date)).drop("run_date")
     built = build_star_from_landed_silver(stored, landing, lambda members: lead_string_prefix(members, "first_seq.path"))
     return publish_star(spark, built, f"{lake}/gold", run_date)
+
+
+def gold_star_by_coin_version(
+    spark: SparkSession, root: str, run_ts: datetime = DEFAULT_RUN_TS, lake: str | None = None
+) -> DataFrame:
+    """The star on the coin dimension with periods: each snapshot has the name and symbol in force at its time.
+
+    Writes the dimension and then the fact as the run's version under ``lake`` (a fresh
+    folder of the shared root when not given). A snapshot needs an id, a time and all
+    measures, but no name or symbol of its own. Those from before their coin's first
+    period are counted and dropped.
+    """
+    clean.require_non_empty(read_table(spark, root, FEED_RECORDS), FEED_RECORDS)
+    lake, run_date = lake or new_run_dir(spark, "coin-version-star"), run_date_of(run_ts)
+    write_version(dim_crypto_history(spark, root), f"{lake}/dim_crypto_history", run_date)
+    periods = spark.read.parquet(f"{lake}/dim_crypto_history/run_date={run_date.isoformat()}")
+
+    typed = typed_feed(spark, root)
+    filled = clean.impute(star.normalize_keys(typed), "max_supply", clean.median_value(typed, "max_supply"))
+    rows = filled.where(clean.complete_rows(["id", "last_updated", *MEASURES]))
+    latest_first = [-F.unix_date("ingest_date"), -F.col("page").cast("bigint"), -F.col("pos").cast("bigint")]
+    kept = rows.groupBy("id", "last_updated").agg(F.min(F.struct(*latest_first, *MEASURES)).alias("_row"))
+    kept = kept.select("id", "last_updated", *(F.col(f"_row.{m}").alias(m) for m in MEASURES))
+    outcome = Observation("periods")
+    found = star.with_period_in_force(kept, periods).observe(outcome, F.count_if(F.col("version").isNull()).alias("without"))
+    fact = found.where("version IS NOT NULL").select("id", F.col("last_updated").alias("timestamp"), "version", "symbol", "name", *MEASURES)
+    write_version(fact, f"{lake}/fact", run_date)
+    log.info("star %s: %s snapshots had no coin version; dropped", run_date, outcome.get["without"])
+    return spark.read.parquet(f"{lake}/fact/run_date={run_date.isoformat()}")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidewater.plans.duckdb_text import trim
+from tidewater.plans.duckdb_text import not_null, trim, typed_feed
 from tidewater.plans.silver_sql import SILVER_CTES
 from tidewater.schema import CALENDAR, MEASURES
 
@@ -40,3 +40,19 @@ FEED_TOP_BY_VOLUME = (
     "SELECT CAST(row_number() OVER (ORDER BY total_volume DESC, id ASC) AS INTEGER) AS rank, id, total_volume FROM latest "
     "ORDER BY total_volume DESC, id ASC LIMIT 10"
 )
+
+_LANDED_LAST = "ingest_date DESC, page DESC, pos DESC"
+GOLD_STAR_BY_COIN_VERSION = (
+    f"WITH typed AS (SELECT * REPLACE (lower({trim('id')}) AS id, lower({trim('symbol')}) AS symbol, {trim('name')} AS name, "
+    f"coalesce(max_supply, median(max_supply) OVER ()) AS max_supply) FROM ({typed_feed()})), "
+    "named AS (SELECT * FROM typed WHERE id <> '' AND symbol <> '' AND name <> '' AND last_updated IS NOT NULL "
+    f"QUALIFY row_number() OVER (PARTITION BY id, last_updated ORDER BY {_LANDED_LAST}, symbol, name) = 1), "
+    "changes AS (SELECT * FROM named QUALIFY (symbol, name) IS DISTINCT FROM lag((symbol, name)) OVER (PARTITION BY id ORDER BY last_updated)), "
+    "periods AS (SELECT id, symbol, name, CAST(row_number() OVER w AS INTEGER) AS version, last_updated AS valid_from, "
+    "lead(last_updated) OVER w AS valid_to FROM changes WINDOW w AS (PARTITION BY id ORDER BY last_updated)), "
+    f"kept AS (SELECT * FROM typed WHERE {not_null(['id', 'last_updated', *MEASURES])} "
+    f"QUALIFY row_number() OVER (PARTITION BY id, last_updated ORDER BY {_LANDED_LAST}, {_M}) = 1) "
+    "SELECT k.id, k.last_updated AS \"timestamp\", p.version, p.symbol, p.name, "
+    + ", ".join(f"k.{m}" for m in MEASURES)
+    + " FROM kept k JOIN periods p ON p.id = k.id AND p.valid_from <= k.last_updated AND (p.valid_to IS NULL OR k.last_updated < p.valid_to)"
+)
