@@ -92,6 +92,7 @@ CASES = [
     (bronze.src_latest_bronze, bronze_sql.SRC_LATEST_BRONZE),
     (bronze.union_bronze_batches, bronze_sql.UNION_BRONZE_BATCHES),
     (bronze.normalize_column_names, bronze_sql.NORMALIZE_COLUMN_NAMES),
+    (bronze.bronze_schema_drift, bronze_sql.BRONZE_SCHEMA_DRIFT),
     (bronze.date_partition_path, bronze_sql.DATE_PARTITION_PATH),
     (bronze.json_envelope_roundtrip, bronze_sql.JSON_ENVELOPE_ROUNDTRIP),
     (audit.require_non_empty, bronze_sql.REQUIRE_NON_EMPTY),

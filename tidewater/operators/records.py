@@ -8,11 +8,11 @@ Records are read as ``map<string,string>`` so key case is kept exactly as stored
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_raw import document_records_as_written
-from tidewater.functions.text import clean_column_name
+from tidewater.functions.text import clean_column_name, date_from_prefix
 from tidewater.operators.keys import dense_keys, lead_string_prefix
 from tidewater.schema import CONTRACT_FIELDS
 
@@ -116,3 +116,47 @@ def numbered_records(docs: DataFrame, field: str = "id", seq: str = "seq") -> Da
     numbered, _ = dense_keys(values, [F.col("path").asc()], lead_string_prefix(docs, "path"), "_last", weight=size)
     rows = numbered.select("path", "_last", F.size("_values").alias("_size"), F.posexplode_outer("_values").alias("pos", field))
     return rows.where("pos is not null").select("path", F.col("pos").cast("int").alias("pos"), field, F.expr("_last - _size + pos + 1").alias(seq))
+
+
+def json_type(value: str) -> Column:
+    """The JSON type of a VARIANT column's value; NULL for ``null``."""
+    found = F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0)
+    names = {"STRING": "string", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+    return F.when(found != "VOID", F.coalesce(F.create_map(*(F.lit(x) for pair in names.items() for x in pair))[found], F.lit("number")))
+
+
+def daily_field_types(docs: DataFrame) -> DataFrame:
+    """``date, field, types, records`` for each record key, spelled as stored, and day of its documents.
+
+    ``types`` are the JSON types of the day's values in alphabetical order; ``null`` counts
+    only where there is no other.
+    """
+    data = F.try_variant_get(F.parse_json("body"), "$.data", "array<variant>")
+    values = (
+        docs.select(date_from_prefix("path").alias("date"), F.explode(data).alias("_record"))
+        .select("date", F.explode(F.variant_get("_record", "$", "map<string,variant>")).alias("field", "_value"))
+        .select("date", "field", json_type("_value").alias("_type"))
+    )
+    # At most one row per day, field and type after the first count.
+    counted = values.groupBy("date", "field", "_type").agg(F.count(F.lit(1)).alias("_n"))
+    types = F.array_join(F.sort_array(F.collect_set("_type")), ",")
+    return counted.groupBy("date", "field").agg(F.when(types == "", "null").otherwise(types).alias("types"), F.sum("_n").alias("records"))
+
+
+def type_changes(daily: DataFrame) -> DataFrame:
+    """``date, field, types_before, types, records`` where a field differs from the day before it in the data.
+
+    A field that appears has NULL ``types_before``; one that vanishes has NULL ``types`` and no records.
+    """
+    # One row per day.
+    in_order = Window.orderBy("date")
+    days = daily.select("date").distinct().select("date", F.lag("date").over(in_order).alias("_day_before"), F.lead("date").over(in_order).alias("_day_after"))
+    by_field = Window.partitionBy("field").orderBy("date")
+    seen = daily.join(days, "date").withColumns({
+        "types_before": F.when(F.lag("date").over(by_field) == F.col("_day_before"), F.lag("types").over(by_field)),
+        "_seen_after": F.lead("date").over(by_field),
+    })
+    changed = seen.where(~F.col("types").eqNullSafe(F.col("types_before"))).select("date", "field", "types_before", "types", "records")
+    gone = seen.where(F.col("_day_after").isNotNull() & ~F.col("_day_after").eqNullSafe(F.col("_seen_after")))
+    absent = F.lit(None).cast("string").alias("types"), F.lit(0).cast("bigint").alias("records")
+    return changed.unionByName(gone.select(F.col("_day_after").alias("date"), "field", F.col("types").alias("types_before"), *absent))

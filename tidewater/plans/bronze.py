@@ -100,6 +100,11 @@ def json_envelope_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def bronze_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """The days on which a field of the raw records appears, vanishes or changes type."""
+    return records.type_changes(records.daily_field_types(documents(spark, root)))
+
+
 def bronze_silver_rows(docs: DataFrame, run_ts: datetime) -> tuple[DataFrame, dict[str, object]]:
     """Silver rows of Bronze documents, with the run's quality profile.
 

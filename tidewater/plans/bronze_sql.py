@@ -31,6 +31,19 @@ NORMALIZE_COLUMN_NAMES = (
     "SELECT raw_name, replace(lower(raw_name), ' ', '_') AS clean_name, count(*) AS records FROM k GROUP BY raw_name"
 )
 
+BRONZE_SCHEMA_DRIFT = (
+    f"WITH {_RECORDS}, k AS (SELECT path, pos, rec, unnest(json_keys(rec)) AS field FROM recs), "
+    "v AS (SELECT CAST(strptime(substr(path, 1, 10), '%Y/%m/%d') AS DATE) AS date, field, "
+    "CASE json_type(rec, '$.\"' || field || '\"') WHEN 'NULL' THEN NULL WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' "
+    "WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS t FROM k), "
+    "daily AS (SELECT date, field, coalesce(string_agg(DISTINCT t, ',' ORDER BY t), 'null') AS types, count(*) AS records FROM v GROUP BY date, field), "
+    "days AS (SELECT date, lag(date) OVER (ORDER BY date) AS before FROM (SELECT DISTINCT date FROM daily)), "
+    "grid AS (SELECT d.date, d.before, f.field FROM days d, (SELECT DISTINCT field FROM daily) f) "
+    "SELECT g.date, g.field, b.types AS types_before, n.types, coalesce(n.records, 0) AS records FROM grid g "
+    "LEFT JOIN daily n ON n.date = g.date AND n.field = g.field LEFT JOIN daily b ON b.date = g.before AND b.field = g.field "
+    "WHERE n.types IS DISTINCT FROM b.types"
+)
+
 DATE_PARTITION_PATH = (
     "SELECT path, CAST(strptime(substr(path, 1, 10), '%Y/%m/%d') AS DATE) AS day, "
     "strftime(CAST(strptime(substr(path, 1, 10), '%Y/%m/%d') AS DATE), '%Y/%m/%d') AS prefix FROM bronze_docs"
