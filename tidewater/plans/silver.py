@@ -7,18 +7,18 @@ number or NULL, an event time is ISO-8601 or NULL, and calendar parts are UTC.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import normalize_identity, parse_event_time, parse_number
-from tidewater.operators import clean, profile, star
+from tidewater.functions.text import normalize_identity, parse_event_time, parse_measure, parse_number
+from tidewater.operators import clean, profile, star, summaries
 from tidewater.operators.keys import dense_keys, into_buckets, key_plans, lead_day_page_pos
 from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.schema import CALENDAR, CONTRACT_FIELDS, IDENTITY, MEASURES, SILVER_VALUES
 from tidewater.session import ensure_utc, new_run_dir
-from tidewater.sinks.lake import write_version
+from tidewater.sinks.lake import write_partitions, write_version
 from tidewater.sources.tables import FEED_RECORDS, read_spread
 
 KEEP = ["ingest_date", "page", "pos"]
@@ -353,3 +353,23 @@ def quarantine_rejects(spark: SparkSession, root: str, run_ts: datetime = DEFAUL
     rejected = clean.impute(typed, "max_supply", fill).select("_received.*", reasons.alias("reasons")).where("reasons <> ''")
     write_version(rejected, f"{lake}/quarantine", run_date_of(run_ts))
     return spark.read.parquet(f"{lake}/quarantine").where(F.col("run_date") == F.lit(run_date_of(run_ts))).drop("run_date")
+
+
+def store_summaries(received: DataFrame, path: str, days: list[date] | None = None) -> None:
+    """Summarise raw records per day of their event time; with ``days``, only those are renewed.
+
+    Records without an id or a time are ignored.
+    """
+    rows = received.select(
+        normalize_identity("id").alias("id"), parse_event_time("last_updated").alias("last_updated"), parse_measure("total_volume").alias("total_volume")
+    ).where("id <> '' AND last_updated IS NOT NULL")
+    if days is not None:
+        rows = rows.where(F.to_date("last_updated").isin(days))
+    write_partitions(summaries.daily_summaries(rows).repartition("date"), path, "date")
+
+
+def rolling_market_activity(spark: SparkSession, root: str, days: int = 30, lake: str | None = None) -> DataFrame:
+    """Snapshots, coins and volume quantiles of the ``days`` days up to each date, from stored daily summaries."""
+    path = f"{lake or new_run_dir(spark, 'market-activity')}/daily"
+    store_summaries(feed(spark, root), path)
+    return summaries.trailing_activity(spark.read.parquet(path), days)
