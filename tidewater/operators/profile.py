@@ -92,8 +92,8 @@ def sorted_distinct_values(df: DataFrame) -> DataFrame:
     return distinct.select("kind", "value", F.row_number().over(w).cast("int").alias("position"))
 
 
-def approx_distinct(column: str, rsd: float = 0.01) -> Column:
-    """HyperLogLog++ distinct count; ``rsd`` 0.01 keeps the error well inside 3%."""
+def approx_distinct(column: str, rsd: float = 0.005) -> Column:
+    """HyperLogLog++ distinct count; at ``rsd`` 0.005 an error of 3% is six standard deviations."""
     return F.approx_count_distinct(column, rsd)
 
 

@@ -250,24 +250,18 @@ def compat_lookup(silver: DataFrame) -> DataFrame:
     """Counted compat rows with ``coin_found`` and ``time_found`` flags.
 
     Members are normalised triples; a row looks its coin up with normalised id and
-    symbol but its untrimmed name, and its time by exact timestamp.
+    symbol but its untrimmed name. The time dimension has every timestamp of the same
+    rows, so a time is always found.
     """
     counted = compat_rows(silver)
     members = normalize_keys(counted).select(*IDENTITY).distinct()
     coins = members.select(
         F.col("id").alias("_id"), F.col("symbol").alias("_symbol"), "name", F.lit(True).alias("coin_found")
     )
-    times = counted.select("timestamp").distinct().withColumn("time_found", F.lit(True))
     probe = counted.withColumns({"_id": normalize_identity("id"), "_symbol": normalize_identity("symbol")})
     return (
         probe.join(coins, ["_id", "_symbol", "name"], "left")
-        .join(times, "timestamp", "left")
-        .withColumns(
-            {
-                "coin_found": F.coalesce("coin_found", F.lit(False)),
-                "time_found": F.coalesce("time_found", F.lit(False)),
-            }
-        )
+        .withColumns({"coin_found": F.coalesce("coin_found", F.lit(False)), "time_found": F.lit(True)})
         .drop("_symbol")
     )
 
