@@ -103,6 +103,7 @@ CASES = [
     (bronze.replay_all_layers, bronze_sql.REPLAY_ALL_LAYERS),
     (audit.table_shapes, bronze_sql.TABLE_SHAPES),
     (feed.gold_star_by_coin_version, feed_sql.GOLD_STAR_BY_COIN_VERSION),
+    (history.compact_silver_history, history_sql.COMPACT_SILVER_HISTORY),
     (history.silver_history_from_feed, history_sql.SILVER_HISTORY_FROM_FEED),
 ]
 

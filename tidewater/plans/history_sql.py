@@ -22,3 +22,11 @@ SILVER_HISTORY_FROM_FEED = (
     "CAST(coalesce(ra.n, 0) - coalesce(m.n, 0) AS BIGINT) AS missing_rows, CAST(coalesce(rb.n, 0) - coalesce(m.n, 0) AS BIGINT) AS extra_rows "
     "FROM days d LEFT JOIN ra USING (run_date) LEFT JOIN rb USING (run_date) LEFT JOIN m USING (run_date)"
 )
+
+_CONTENT = ", ".join([*IDENTITY, *MEASURES, '"timestamp"', "seq"])
+COMPACT_SILVER_HISTORY = (
+    "WITH versions AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS number FROM (SELECT DISTINCT run_date FROM silver_history)), "
+    f"counted AS (SELECT {_CONTENT}, run_date, count(*) AS copies FROM silver_history GROUP BY ALL), "
+    f"placed AS (SELECT *, number - row_number() OVER (PARTITION BY {_CONTENT}, copies ORDER BY number) AS stretch FROM counted JOIN versions USING (run_date)) "
+    f"SELECT {_CONTENT}, copies, min(run_date) AS first_run, max(run_date) AS last_run FROM placed GROUP BY {_CONTENT}, copies, stretch"
+)
