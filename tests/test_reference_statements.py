@@ -76,6 +76,8 @@ CASES = [
     (dashboards.coin_history, dashboards_sql.COIN_HISTORY),
     (dashboards.coin_profile, dashboards_sql.COIN_PROFILE),
     (dashboards.filtered_top_by_volume, dashboards_sql.FILTERED_TOP_BY_VOLUME),
+    (dashboards.market_index, dashboards_sql.MARKET_INDEX),
+    (warehouse.load_warehouse_changes, dashboards_sql.LOAD_WAREHOUSE_CHANGES),
     (dashboards.src_latest_gold, dashboards_sql.SRC_LATEST_GOLD),
     (dashboards.daily_market_totals, dashboards_sql.DAILY_MARKET_TOTALS),
     (dashboards.market_cap_share, dashboards_sql.MARKET_CAP_SHARE),

@@ -163,3 +163,35 @@ def coin_performance(closes: DataFrame) -> DataFrame:
         F.stddev_samp("_change").alias("volatility_pct"),
         F.greatest(F.max("_fall"), F.lit(0.0)).alias("max_drawdown_pct"),
     )
+
+
+def market_index(caps: DataFrame) -> DataFrame:
+    """The market's value per day, and an index of it that new coins do not move.
+
+    ``caps`` has one row per (id, date). Caps that are no finite number above 0 are ignored.
+    A coin keeps its cap until its next one. The index starts at 100 and changes by the
+    total of the coins that counted the day before, over what they were worth then.
+    """
+    cap = F.col("market_cap")
+    usable = caps.where((cap > 0) & (cap < float("inf")))
+    # One row per day with a cap: one task may order them.
+    days = usable.select("date").distinct()
+    days = days.select("date", F.row_number().over(Window.orderBy("date")).alias("day"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_days"))
+    by_day = Window.partitionBy("id").orderBy("day")
+    held = usable.join(days, "date").select(
+        "day",
+        cap.alias("now"),
+        F.lag(cap).over(by_day).alias("then"),
+        F.coalesce(F.lead("day").over(by_day) - 1, F.col("_days")).alias("until"),
+    )
+    # Summed per day before the shuffle. Sums of whole caps keep their digits; running sums of changes would not.
+    each_day = held.select("now", "then", F.posexplode(F.sequence("day", "until")).alias("after", "day"))
+    then = F.when(F.col("after") == 0, F.col("then")).otherwise(F.col("now"))
+    totals = each_day.groupBy("day").agg(
+        F.count(F.lit(1)).alias("coins"),
+        F.sum("now").alias("total_cap"),
+        F.sum(F.when(then.isNotNull(), F.col("now"))).alias("_now"),
+        F.sum(then).alias("_then"),
+    )
+    growth = F.coalesce(F.sum(F.log(F.col("_now") / F.col("_then"))).over(Window.orderBy("day")), F.lit(0.0))
+    return totals.join(days, "day").select("date", "coins", "total_cap", (100 * F.exp(growth)).alias("index_value"))

@@ -6,7 +6,7 @@ three Gold tables) and answers one view of the dashboards.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tidewater.operators import analytics
 from tidewater.operators.versions import at_version, latest_complete_version
 from tidewater.schema import CALENDAR, FACT_COLUMNS
-from tidewater.session import ensure_utc
+from tidewater.session import ensure_utc, new_run_dir
+from tidewater.sinks import clustered
 from tidewater.sources.tables import GOLD_COINS, GOLD_FACTS, GOLD_TIMES, read_gold
 
 # Dashboard defaults: the global filter and the drill-down coin.
@@ -97,6 +98,33 @@ def market_cap_share(spark: SparkSession, root: str) -> DataFrame:
     return analytics.market_cap_share(latest, total)
 
 
+def market_index(spark: SparkSession, root: str) -> DataFrame:
+    """The whole market as an index, a yardstick for single coins."""
+    return analytics.market_index(analytics.latest_per(published_star(spark, root), ["id", "date"], ["market_cap"]))
+
+
+def clustered_fact(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the published fact by coin and day, and measure what two common questions read of it.
+
+    Writes under ``path`` (a fresh folder of the shared root when not given). One row for
+    the history of a coin and one for the last seven days of all coins: the files and rows
+    stored, those read, and the rows that answer the question.
+    """
+    path = path or new_run_dir(spark, "clustered-fact")
+    coins, _, _, version = published(spark, root)
+    clustered.write_clustered(published_star(spark, root).select("id", "date", *FACT_COLUMNS), path)
+    # A coin has one key per name it had.
+    keys = [r[0] for r in at_version(coins, version).where(F.col("id") == HISTORY_ID).select("crypto_key").distinct().collect()]
+    files = spark.read.parquet(f"{path}/files")
+    stored = files.agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0)), F.max("last_date")).first()
+    week = {"start": stored[2] - timedelta(days=6), "end": stored[2]} if stored[2] else {}
+    measured = []
+    for question, asked in (("coin history", {"coins": keys}), ("week totals", week)):
+        read = clustered.files_covering(spark, path, **asked).agg(F.count(F.lit(1)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+        measured.append((question, stored[0], read[0], stored[1], read[1], clustered.read_clustered(spark, path, **asked).count()))
+    return spark.createDataFrame(measured, "question STRING, files BIGINT, files_read BIGINT, rows BIGINT, rows_read BIGINT, rows_found BIGINT")
+
+
 def src_latest_gold(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the newest complete version in each Gold table."""
     coins, times, facts, version = published(spark, root)

@@ -116,3 +116,31 @@ DAILY_MARKET_TOTALS = (
 MARKET_CAP_SHARE = (
     f"{LATEST_CTES} SELECT id, market_cap, market_cap / (SELECT sum(market_cap) FROM latest) AS share FROM latest"
 )
+
+MARKET_INDEX = (
+    f"{STAR_CTES}, caps AS (SELECT id, date, market_cap FROM (SELECT id, date, market_cap, row_number() OVER "
+    f"(PARTITION BY id, date ORDER BY {_LATEST_ORDER}) AS rn FROM star) WHERE rn = 1 AND market_cap > 0 AND isfinite(market_cap)), "
+    "held AS (SELECT d.date, c.id, arg_max(c.market_cap, c.date) AS now FROM (SELECT DISTINCT date FROM caps) d "
+    "JOIN caps c ON c.date <= d.date GROUP BY d.date, c.id), "
+    'pairs AS (SELECT *, lag(now) OVER (PARTITION BY id ORDER BY date) AS "then" FROM held), '
+    'totals AS (SELECT date, count(*) AS coins, sum(now) AS total_cap, '
+    'coalesce(sum(now) FILTER ("then" IS NOT NULL) / sum("then"), 1) AS ratio FROM pairs GROUP BY date) '
+    "SELECT date, coins, total_cap, 100 * product(ratio) OVER (ORDER BY date) AS index_value FROM totals"
+)
+
+_ROW = ", ".join(["id", "symbol", "name", '"timestamp"', *MEASURES])
+LOAD_WAREHOUSE_CHANGES = (
+    "WITH v AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS n FROM (SELECT run_date FROM gold_coin_versions "
+    "INTERSECT SELECT run_date FROM gold_time_versions INTERSECT SELECT run_date FROM gold_fact_versions)), "
+    f"held AS (SELECT n, {_ROW}, count(*) AS copies FROM gold_fact_versions JOIN v USING (run_date) "
+    f"JOIN gold_coin_versions USING (run_date, crypto_key) JOIN gold_time_versions USING (run_date, date_key) GROUP BY n, {_ROW}), "
+    f"both_sides AS (SELECT n, {_ROW}, copies AS own, 0 AS earlier FROM held UNION ALL "
+    f"SELECT n + 1, {_ROW}, 0, copies FROM held WHERE n < (SELECT max(n) FROM v)), "
+    f"compared AS (SELECT n, sum(own) AS own, sum(earlier) AS earlier FROM both_sides GROUP BY n, {_ROW}), "
+    "changes AS (SELECT n, sum(own) AS fact_rows, sum(least(own, earlier)) AS kept_rows, sum(greatest(own - earlier, 0)) AS added_rows, "
+    "sum(greatest(earlier - own, 0)) AS removed_rows FROM compared GROUP BY n), "
+    "coins AS (SELECT n, count(*) AS new_coins FROM (SELECT min(n) AS n FROM gold_coin_versions JOIN v USING (run_date) GROUP BY id, symbol, name) GROUP BY n), "
+    'times AS (SELECT n, count(*) AS new_times FROM (SELECT min(n) AS n FROM gold_time_versions JOIN v USING (run_date) GROUP BY "timestamp") GROUP BY n) '
+    "SELECT run_date, " + ", ".join(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}" for c in ("fact_rows", "kept_rows", "added_rows", "removed_rows", "new_coins", "new_times"))
+    + " FROM v LEFT JOIN changes USING (n) LEFT JOIN coins USING (n) LEFT JOIN times USING (n)"
+)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.clean import require_non_empty
 from tidewater.operators.keys import lead_string_prefix
-from tidewater.operators.versions import at_version, latest_complete_version
+from tidewater.operators.versions import at_version, common_versions, latest_complete_version
 from tidewater.plans.bronze import BRONZE_KEEP, write_bronze_silver
 from tidewater.plans.common import DEFAULT_RUN_TS, log, run_date_of
 from tidewater.plans.dashboards import conform_time_dimension, published
@@ -17,9 +17,11 @@ from tidewater.plans.feed import build_star_from_landed_silver
 from tidewater.plans.gold import publish_star
 from tidewater.plans.ingest import land_recorded_runs
 from tidewater.schema import CALENDAR, IDENTITY, MEASURES
-from tidewater.session import new_run_dir, shared_root
+from tidewater.session import ensure_utc, new_run_dir, shared_root
 from tidewater.sinks import warehouse
 from tidewater.sinks.bronze import stored_documents
+from tidewater.sinks.changes import COUNTS, ChangedWarehouse
+from tidewater.sources.tables import read_gold
 
 DATABASE = "tidewater_warehouse"
 
@@ -112,6 +114,20 @@ def validate_loaded_dates(spark: SparkSession, root: str) -> DataFrame:
     return loaded_dates(spark)
 
 
+def load_warehouse_changes(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Bring a warehouse from each complete Gold version to the next, writing only what changes.
+
+    The warehouse lies under ``path`` (a fresh folder of the shared root when not given);
+    a later run loads only newer versions. Returns what every load kept, added and removed.
+    """
+    ensure_utc(spark)
+    gold = read_gold(spark, root)
+    target = ChangedWarehouse(spark, path or new_run_dir(spark, "changed-warehouse"))
+    for version in sorted(r[0] for r in common_versions(*gold).collect()):
+        target.load(*gold, version)
+    return target.loads().select("run_date", *COUNTS)
+
+
 def warehouse_rows(spark: SparkSession, database: str = DATABASE) -> DataFrame:
     """The warehouse's fact rows with what both dimensions say of them."""
     coins, dates, facts = (spark.table(f"{database}.{table}") for table in ("DIM_CRYPTO", "DIM_DATE", "FACT_CRYPTO_SNAPSHOT"))
