@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.json_raw import json_array_elements, valid_json
@@ -37,8 +37,9 @@ def counted_pages(api: DataFrame) -> DataFrame:
     ``elements`` is NULL unless the body is a valid JSON array; ``ok`` means status 200
     with such a body.
     """
-    by_attempt = Window.partitionBy("run_id", "page").orderBy(F.col("attempt").desc())
-    latest = api.withColumn("_latest", F.row_number().over(by_attempt)).where(F.col("_latest") == 1).drop("_latest")
+    # Found without the bodies, which are most of the table.
+    last = api.groupBy("run_id", "page").agg(F.max_by("request_id", F.struct("attempt", "request_id")).alias("request_id"))
+    latest = api.join(last.select("request_id"), "request_id", "left_semi")
     with_records = latest.withColumn("elements", json_array_elements(F.col("body")))
     return with_records.withColumns(
         {
