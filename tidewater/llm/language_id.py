@@ -2,8 +2,8 @@
 
 One Bloom filter per language, stored bit-sliced: cell ``i`` of the shared table has bit
 ``L`` set if cell ``i`` of language L's filter is. Combining an n-gram's cells with AND
-gives all languages that may contain it at once, 64 to a table. A text's count per language is corrected
-for the filter's false positives, and the highest count decides.
+gives all languages that may contain it at once, 64 to a table. A text's count per language
+is corrected for the filter's false positives, and the highest count decides.
 """
 
 from __future__ import annotations
@@ -14,17 +14,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from tidewater.llm.intermediate import stored
 from tidewater.sources.tables import read_table
 
 UNKNOWN = "und"
 # The model is fitted on about so many labelled documents per language, whatever the corpus.
 TRAINING_DOCS = 4000
-# N-grams kept per language, the most frequent first.
+# N-grams kept per language, the most frequent first. More than a language has change nothing.
 MODEL_GRAMS = 30_000
 CELLS = 1 << 19
 HASHES = 3
@@ -123,11 +122,11 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def fit_filters(labelled: DataFrame) -> LanguageFilters:
+def fit_filters(labelled: DataFrame, model_grams: int = MODEL_GRAMS) -> LanguageFilters:
     """Filters learnt from ``(text, lang)`` rows; null texts and languages are skipped.
 
     The rows are a sample of about ``TRAINING_DOCS`` per language, chosen by hash, so the
-    counts that reach Spark's driver are bounded: ``MODEL_GRAMS`` per language.
+    counts that reach Spark's driver are bounded: ``model_grams`` per language.
     """
     usable = labelled.select("text", "lang", "draw").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
@@ -138,13 +137,16 @@ def fit_filters(labelled: DataFrame) -> LanguageFilters:
     )
     sample = usable.join(F.broadcast(shares), "lang").where("pmod(draw, 1000000) < share * 1000000")
     counts = sample.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram bigint, n bigint")
-    # Read once for every language.
-    counts = stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")), "gram-counts")
-    top: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for lang in languages:
-        rows = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "gram").limit(MODEL_GRAMS).collect()
-        n = np.array([r["n"] for r in rows], float)
-        top[lang] = np.array([r["gram"] for r in rows], np.uint32), n / n.sum()
+    most_frequent = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    kept = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("place", most_frequent).where(F.col("place") <= model_grams)
+    found = kept.select("lang", "gram", "n").toArrow().sort_by("lang")
+    grams, n = found["gram"].to_numpy().astype(np.uint32), found["n"].to_numpy().astype(float)
+    top: dict[str, tuple[np.ndarray, np.ndarray]] = {lang: (grams[:0], n[:0]) for lang in languages}
+    start = 0
+    for own in found["lang"].combine_chunks().value_counts().to_pylist():  # in the order of the rows
+        rows = slice(start, start + own["counts"])
+        top[own["values"]] = grams[rows], n[rows] / n[rows].sum()
+        start = rows.stop
     if not top:
         return LanguageFilters.of({})
     _, number = np.unique(np.concatenate([grams for grams, _ in top.values()]), return_inverse=True)
