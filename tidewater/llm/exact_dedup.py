@@ -13,6 +13,7 @@ import hashlib
 import pickle
 import tempfile
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -192,11 +193,10 @@ def _text_batch(rows: list[tuple]) -> pa.RecordBatch:
 def _merge_all(keep_largest: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        owners = list(merge_owners(rows, keep_largest))
-        for start in range(0, len(owners), 10_000):
-            columns = zip(*owners[start : start + 10_000])
+        owners = merge_owners(rows, keep_largest)
+        while some := list(islice(owners, 10_000)):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(columns, (pa.binary(), pa.int64(), pa.int64()))],
+                [pa.array(column, kind) for column, kind in zip(zip(*some), (pa.binary(), pa.int64(), pa.int64()))],
                 ["digest", "owner", "copies"],
             )
 
