@@ -208,6 +208,16 @@ def test_places_of_words_round_trip(places, known):
     assert sentence_pieces.unpack_places(sentence_pieces.pack_places(places, known)).tolist() == places
 
 
+def test_words_are_shuffled_once_and_packed(spark):
+    """Blocks' words go out as one text for each bucket, and their ids come back as one value: no exchange has a row for each word."""
+    model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [" ".join(f"{a}{b}" for b in "abcdefgh") + "\n" for a in ("tion", "stra", "ment", " over")]
+    encoded = sentence_pieces.encode(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), model)
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if " Exchange " in line]
+    assert len(dealt) == 3 and not any("word#" in line for line in dealt)
+
+
 def test_languages_of_held_out_texts(spark):
     chance = random.Random(2)
     parts = {"aa": ["the", "thing", "with"], "bb": ["une", "elle", "eau"]}

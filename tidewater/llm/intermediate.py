@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from tidewater.session import new_run_dir
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+def stored(rows: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``rows`` once as Parquet under the shared folder and read them from there.
 
     Later jobs then neither repeat the work nor depend on executors that are gone.
     """
     spark = rows.sparkSession
     path = f"{new_run_dir(spark, name)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

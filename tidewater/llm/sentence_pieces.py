@@ -1,12 +1,14 @@
 """Encoding and decoding with a SentencePiece BPE model, as relations.
 
-1. Documents are cut into words once: a block of documents keeps a list of its distinct
-   words and, for every document, the places of its words in that list. A very long word
-   is cut into its pieces here, as its lattice would grow with the square of its length.
+1. Documents are cut into words once: a block of documents keeps its distinct words and,
+   for every document, the places of its words among them. A very long word is cut into
+   its pieces here, as its lattice would grow with the square of its length. The words of
+   a block travel in buckets, one text for each: their order stands for their places.
 2. The lattice of each distinct word of the corpus: all substrings of bounded length,
    joined to the table of pieces and grouped by word.
 3. A fold over each lattice in order of merge priority joins what the model joins.
-4. Every block gets the pieces of its words, and its documents look them up by place.
+4. Every block gets the pieces of its words back, bucket by bucket in the same order, and
+   its documents look them up by place.
 
 Decoding maps ids back to the bytes of their pieces.
 """
@@ -19,6 +21,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +39,10 @@ GAP = "▁"  # how pieces write a space
 WORD = re.compile(rf"\n|{GAP}*[^\W\d_¹²³]+|{GAP}*(?:[^\w{GAP}\n]|[\d_¹²³])+|{GAP}+")
 
 # A block ends with the document that brings it to so many words, a part of it likewise.
-BLOCK_WORDS = 1 << 21
-PART_WORDS = 1 << 17
+BLOCK_WORDS = 1 << 23
+PART_WORDS = 1 << 21
+# Documents whose ids are put together at once.
+SLICE = 256
 # Words of more characters are merged by a queue.
 LONG_WORD = 256
 
@@ -49,7 +54,7 @@ class PieceModel:
     pieces: list[str]  # in merge order
     piece_ids: list[int]
     byte_ids: list[int]
-    hex_bytes: list[str]  # of every id; control pieces have none
+    hex_bytes: list[str]  # of every id, gaps as spaces; control pieces have none
     longest: int
 
 
@@ -69,7 +74,7 @@ def read_model(path: str) -> PieceModel:
     if other or any(WORD.fullmatch(text) is None for text in pieces):
         raise ValueError(f"pieces that span words or are matched before merging: {path}")
     byte_of = {i: int(p.piece[3:5], 16) for i, p in enumerate(model.pieces) if p.type == kinds.BYTE}
-    texts = {i: text.encode().hex() for text, i in zip(pieces, ids)} | {i: f"{b:02x}" for i, b in byte_of.items()}
+    texts = {i: text.replace(GAP, " ").encode().hex() for text, i in zip(pieces, ids)} | {i: f"{b:02x}" for i, b in byte_of.items()}
     hexes = [texts.get(i, "") for i in range(len(model.pieces))]
     return PieceModel(pieces, ids, sorted(byte_of, key=byte_of.get), hexes, max(map(len, pieces)))
 
@@ -111,42 +116,64 @@ def words_of(text: str | None, ranks: dict[str, int]) -> list[str]:
     return [part for word in words for part in (merged(word, ranks) if len(word) > LONG_WORD else [word])]
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers. Most are below 65,536: kept apart, their upper halves take little room."""
+    halves = numbers.astype(np.int32).view(np.uint16).reshape(-1, 2).T
+    return zstandard.ZstdCompressor(level=9).compress(halves.tobytes())
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    halves = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint16).reshape(2, -1)
+    return np.ascontiguousarray(halves.T).view(np.int32).ravel()
+
+
 def pack_places(places: list[int], known: int) -> bytes:
     """Compress places of words; ``known`` words have places from before.
 
-    A new word has the next free place, so 0 stands for it. Most other places are low:
-    kept apart by byte, their upper bytes take little room.
+    A new word has the next free place, so 0 stands for it.
     """
     own = np.array([known, *places], np.int32)
     seen = np.maximum.accumulate(np.concatenate([[known - 1], own[1:]]))[:-1]
     own[1:] = np.where(own[1:] > seen, 0, own[1:] + 1)
-    return zstandard.ZstdCompressor().compress(own.view(np.uint8).reshape(-1, 4).T.tobytes())
+    return pack(own)
 
 
 def unpack_places(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(4, -1)
-    own = np.ascontiguousarray(planes.T).view(np.int32).ravel()
+    own = unpack(packed)
     known, places = own[0], own[1:] - 1
     new = places < 0
     places[new] = known + np.arange(new.sum())
     return places
 
 
-BLOCKS = "block bigint, words array<string>, ids array<bigint>, sizes array<int>, places binary"
+BLOCKS = "block bigint, bucket int, words string, ids array<bigint>, sizes array<int>, places binary"
 
 
-def _blocks(batches: Batches, ranks: dict[str, int]) -> Batches:
-    """Parts of blocks (``ids``, ``sizes`` in words, ``places``), then the ``words`` of each block."""
-    schema = pa.schema({"block": pa.int64(), "words": pa.list_(pa.string()), "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "places": pa.binary()})
+def _blocks(batches: Batches, ranks: dict[str, int], buckets: int) -> Batches:
+    """Parts of blocks (``ids``, ``sizes`` in words, ``places``), then each block's ``words`` by bucket.
+
+    A last part without ``ids`` has the bucket of every place.
+    """
+    schema = pa.schema({
+        "block": pa.int64(), "bucket": pa.int32(), "words": pa.string(),
+        "ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "places": pa.binary(),
+    })
     block = TaskContext.get().partitionId() << 32
     place: defaultdict[str, int] = defaultdict()
     ids, sizes, places, filled, known = [], [], [], 0, 0
 
-    def row(**values: object) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"block": block, **values}], schema)
+    def rows(*values: dict[str, object]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"block": block, **own} for own in values], schema)
 
     def part() -> pa.RecordBatch:
-        return row(ids=ids, sizes=sizes, places=pack_places(places, known))
+        return rows({"ids": ids, "sizes": sizes, "places": pack_places(places, known)})
+
+    def words() -> pa.RecordBatch:
+        dealt: defaultdict[int, list[str]] = defaultdict(list)
+        own = [crc32(word.encode()) % buckets for word in place]
+        for word, bucket in zip(place, own):
+            dealt[bucket].append(word if word != "\n" else "")  # no other word has a line feed
+        return rows({"places": pack(np.array(own))}, *({"bucket": k, "words": "\n".join(v)} for k, v in dealt.items()))
 
     place.default_factory = place.__len__
     for batch in batches:
@@ -160,17 +187,20 @@ def _blocks(batches: Batches, ranks: dict[str, int]) -> Batches:
                 filled += len(places) + len(ids)
                 ids, sizes, places, known = [], [], [], len(place)
             if filled >= BLOCK_WORDS:
-                yield row(words=list(place))
+                if place:
+                    yield words()
                 block, filled, known = block + 1, 0, 0
                 place.clear()
     if ids:
         yield part()
     if place:
-        yield row(words=list(place))
+        yield words()
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``word, ids`` for rows of distinct words: the ids of their pieces.
+    """``bucket, uses, ids`` for rows of distinct words (``bucket, word, uses``): the ids of their pieces.
+
+    Rows that lie in one partition by their bucket stay there.
 
     A byte string marks with 1 where pieces begin and end; at first that is everywhere.
     Candidates come in merge order, then from left to right. One whose two ends still
@@ -183,8 +213,7 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # Joining by a number costs under a third of joining by a string; the texts are compared after.
     pieces = pieces.withColumn("hash", F.xxhash64("piece"))
     spans = (
-        words.select("word")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
+        words.withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
         .withColumn("len", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.char_length("word") - F.col("start") + 1))))
         .withColumn("span", F.expr("substring(word, start, len)"))
         .withColumn("hash", F.xxhash64("span"))
@@ -193,9 +222,12 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     lattice = (
         spans.join(F.broadcast(pieces), "hash", "left")
         .where("piece = span or len = 1")
-        .select("word", F.expr(f"shiftleft(if(piece = span, rank, {no_piece}L), 40) + shiftleft(cast(start as bigint), 8) + len").alias("edge"))
-        .groupBy("word")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+        .select(
+            "bucket", "word", F.expr("if(start = 1 and len = 1, uses, null)").alias("uses"),  # once is enough
+            F.expr(f"shiftleft(if(piece = span, rank, {no_piece}L), 40) + shiftleft(cast(start as bigint), 8) + len").alias("edge"),
+        )
+        .groupBy("word", "bucket")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("uses", ignorenulls=True).alias("uses"))
     )
     start, length, rank = "cast(shiftright(e, 8) & 4294967295 as int)", "cast(e & 255 as int)", "cast(shiftright(e, 40) as int)"
     inner = f"substring(X'{'00' * model.longest}', 1, {length} - 1)"
@@ -212,25 +244,46 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         ))
         .withColumn("edges", F.expr(f"filter(edges, e -> {ends} and ({length} = 1 or substring(marks, {start} + 1, {length} - 1) = {inner}))"))
         .withColumn("places", F.expr(f"sort_array(transform(edges, e -> shiftleft(cast({start} as bigint), 24) + {rank}))"))
-        .select("word", F.expr(f"flatten(transform(places, p -> {ids}))").alias("ids"))
+        .select("bucket", "uses", F.expr(f"flatten(transform(places, p -> {ids}))").alias("ids"))
     )
 
 
+def _pack_ids(batches: Batches) -> Batches:
+    """The ids of many words in order (``found``) as one value: how many words, the size of each, and all ids."""
+    for batch in batches:
+        packed = []
+        for found in batch.column("found"):
+            order = np.argsort(found.values.field("at").to_numpy())
+            ids = found.values.field("ids").take(pa.array(order))
+            packed.append(pack(np.concatenate([[len(ids)], ids.value_lengths().to_numpy(), ids.flatten().to_numpy()])))
+        yield pa.RecordBatch.from_arrays([batch.column("word_block"), batch.column("bucket"), pa.array(packed, pa.binary())], ["word_block", "bucket", "ids"])
+
+
 def _encode_block(parts: pa.Table, words: pa.Table) -> pa.Table:
     """The ids of every document, put together from those of the block's words."""
-    order = np.argsort(words.column("place").to_numpy())
-    pieces = words.column("ids").combine_chunks()
-    pieces = pieces if isinstance(pieces, pa.ListArray) else pa.concat_arrays(pieces.chunks)
-    bounds, codes = pieces.offsets.to_numpy(), pieces.values.to_numpy()
-    starts, lengths = bounds[:-1][order], np.diff(bounds)[order]
-    tables = []
+    by_bucket = [unpack(row["ids"]) for row in words.sort_by("bucket").to_pylist()]
+    none = [np.zeros(0, np.int32)]
+    sizes = np.concatenate(none + [own[1 : own[0] + 1] for own in by_bucket])
+    codes = np.concatenate(none + [own[own[0] + 1 :] for own in by_bucket])
+    starts, lengths = np.zeros_like(sizes, np.int64), np.zeros_like(sizes)
+    texts = []
     for part in parts.select(["ids", "sizes", "places"]).to_pylist():
-        places = unpack_places(part["places"])
-        ends = np.concatenate([[0], np.cumsum(lengths[places])]).astype(np.int64)
-        shift = np.repeat(starts[places] - ends[:-1], lengths[places])
-        own = codes[shift + np.arange(ends[-1])]
-        offsets = ends[np.concatenate([[0], np.cumsum(part["sizes"])])].astype(np.int32)
-        tables.append(pa.table({"id": pa.array(part["ids"], pa.int64()), "ids": pa.ListArray.from_arrays(offsets, pa.array(own, pa.int32()))}))
+        if part["ids"] is None:
+            order = np.argsort(unpack(part["places"]), kind="stable")
+            starts[order], lengths[order] = np.cumsum(sizes) - sizes, sizes
+        else:
+            texts.append(part)
+    tables = []
+    for part in texts:
+        all_places, bounds = unpack_places(part["places"]), np.concatenate([[0], np.cumsum(part["sizes"])])
+        for first in range(0, len(part["ids"]), SLICE):
+            ids, own_bounds = part["ids"][first : first + SLICE], bounds[first : first + SLICE + 1]
+            places = all_places[own_bounds[0] : own_bounds[-1]]
+            ends = np.concatenate([[0], np.cumsum(lengths[places])]).astype(np.int64)
+            shift = np.repeat(starts[places] - ends[:-1], lengths[places])
+            own = codes[shift + np.arange(ends[-1])]
+            offsets = ends[own_bounds - own_bounds[0]].astype(np.int32)
+            tables.append(pa.table({"id": pa.array(ids, pa.int64()), "ids": pa.ListArray.from_arrays(offsets, pa.array(own, pa.int32()))}))
     return pa.concat_tables(tables)
 
 
@@ -239,11 +292,23 @@ def encode(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col:
 
     Null and empty texts have no pieces. Rows that repeat an id are encoded one by one.
     """
+    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    ranks = docs.sparkSession.sparkContext.broadcast({piece: rank for rank, piece in enumerate(model.pieces)})
-    blocks = stored(rows.mapInArrow(lambda batches: _blocks(batches, ranks.value), BLOCKS), "word-blocks")
-    words = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    used = words.join(encode_words(words.select("word").distinct(), model), "word").select(F.col("block").alias("word_block"), "place", "ids")
+    ranks = spark.sparkContext.broadcast({piece: rank for rank, piece in enumerate(model.pieces)})
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = stored(rows.mapInArrow(lambda batches: _blocks(batches, ranks.value, buckets), BLOCKS), "word-blocks", compression="zstd")
+    # Dealt out by bucket once: all that follows up to the packed ids keeps to that.
+    words = (
+        blocks.where("words is not null").select("block", "bucket", "words").repartitionById(buckets, F.col("bucket"))
+        .select("block", "bucket", F.posexplode(F.split("words", "\n")).alias("at", "word"))
+        .withColumn("word", F.expr("if(word = '', '\\n', word)"))
+        .groupBy("word", "bucket").agg(F.collect_list(F.struct("block", "at")).alias("uses"))  # a block has a word once
+    )
+    used = (
+        encode_words(words, model).select("bucket", "ids", F.inline("uses"))
+        .groupBy(F.col("block").alias("word_block"), "bucket").agg(F.collect_list(F.struct("at", "ids")).alias("found"))
+        .mapInArrow(_pack_ids, "word_block bigint, bucket int, ids binary")
+    )
     parts = blocks.where("places is not null").select("block", "ids", "sizes", "places")
     return (
         parts.groupBy("block").cogroup(used.groupBy("word_block"))
@@ -256,7 +321,7 @@ def decoded(ids: str, model: PieceModel) -> Column:
     """The text of a column of ids; bytes that are no valid UTF-8 become U+FFFD."""
     pieces = F.split(F.lit(",".join(model.hex_bytes)), ",")  # folded into one constant
     joined = F.array_join(F.transform(ids, lambda i: pieces[i]), "")
-    return F.substring(F.replace(F.make_valid_utf8(F.unhex(joined).cast("string")), F.lit(GAP), F.lit(" ")), 2, 2**31 - 1)
+    return F.substring(F.make_valid_utf8(F.unhex(joined).cast("string")), 2, 2**31 - 1)
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
