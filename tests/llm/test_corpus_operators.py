@@ -18,6 +18,7 @@ from tests.helpers import new_root
 from tidewater.llm import (
     exact_dedup, language_id, line_dedup, mixing, near_duplicates, sentence_pieces, sharding, token_counts, version_sketches, web_archive,
 )
+from tidewater.llm.intermediate import small_table
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve".split()
 SCHEMA = "doc_id bigint, text string, source string, keep_id string"
@@ -218,6 +219,22 @@ def test_words_are_shuffled_once_and_packed(spark):
     assert len(dealt) == 3 and not any("word#" in line for line in dealt)
 
 
+def test_pieces_reach_executors_without_python_workers(spark):
+    """Further workers keep their memory while the words are encoded."""
+    model = sentence_pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    words = spark.range(3).selectExpr("0 as bucket", "concat('▁word', id) as word", "array(id) as uses")
+    plan = sentence_pieces.encode_words(words, model)._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan and "ExistingRDD" not in plan
+
+
+def test_small_tables_keep_values_and_types(spark):
+    schema, rows = "name string, n int, size bigint, share double", [("a", 1, 2**40, None), (None, 2, 0, 0.5)]
+    for own in (rows, rows[1:], []):
+        table = small_table(spark, own, schema)
+        assert table.schema.simpleString() == spark.createDataFrame([], schema).schema.simpleString()
+        assert sorted(map(tuple, table.collect()), key=str) == sorted(own, key=str)
+
+
 def test_languages_of_held_out_texts(spark):
     chance = random.Random(2)
     parts = {"aa": ["the", "thing", "with"], "bb": ["une", "elle", "eau"]}

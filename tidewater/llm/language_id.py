@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from tidewater.llm.intermediate import small_table
 from tidewater.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -132,8 +133,8 @@ def fit_filters(labelled: DataFrame, model_grams: int = MODEL_GRAMS) -> Language
     sizes = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
     spark = labelled.sparkSession
-    shares = spark.createDataFrame(
-        [(lang, min(1.0, TRAINING_DOCS / sizes[lang])) for lang in languages], "lang string, share double"
+    shares = small_table(
+        spark, [(lang, min(1.0, TRAINING_DOCS / sizes[lang])) for lang in languages], "lang string, share double"
     )
     sample = usable.join(F.broadcast(shares), "lang").where("pmod(draw, 1000000) < share * 1000000")
     counts = sample.select("text", "lang").mapInArrow(_gram_counts, "lang string, gram bigint, n bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidewater.llm.intermediate import stored
+from tidewater.llm.intermediate import small_table, stored
 from tidewater.llm.texts import WORD, text_or_empty
 from tidewater.sources.tables import read_table
 
@@ -88,7 +88,7 @@ def mixture_slots(spark: SparkSession, blocks: dict[int, int], draws: dict[int,
             if taken:
                 rows.append((shard, source, blocks[source], first, first + taken - 1))
                 first += taken
-    plan = spark.createDataFrame(rows, "shard int, source_no int, blocks bigint, first bigint, last bigint")
+    plan = small_table(spark, rows, "shard int, source_no int, blocks bigint, first bigint, last bigint")
     runs = plan.withColumn("first", F.explode(F.sequence("first", "last", F.lit(SLOTS_PER_ROW))))
     # A fixed count: few rows go in, but each becomes thousands of slots.
     runs = runs.repartition(1 + sum(draws.values()) // SLOTS_PER_TASK, "shard", "source_no", "first")
@@ -132,7 +132,8 @@ def mix_sources(
     numbers = {source: n for n, source in enumerate(targets)}
     blocks = {numbers[s]: -(-size // BLOCK_WORDS) for s, size in sizes.items() if size}
     draws = {numbers[s]: min(round(targets[s] / size * blocks[numbers[s]]), most * blocks[numbers[s]]) for s, size in sizes.items() if size}
-    sources = spark.createDataFrame(
+    sources = small_table(
+        spark,
         [(s, numbers[s], sizes[s], float(targets[s])) for s in targets],
         "name string, source_no int, source_size bigint, target double",
     )

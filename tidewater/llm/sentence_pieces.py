@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
 from zlib import crc32
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from tidewater.llm.intermediate import stored
+from tidewater.llm.intermediate import small_table, stored
 from tidewater.sources.tables import read_table
 
 GAP = "▁"  # how pieces write a space
@@ -127,13 +128,15 @@ def unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(halves.T).view(np.int32).ravel()
 
 
-def pack_places(places: list[int], known: int) -> bytes:
+def pack_places(places: Sequence[int], known: int) -> bytes:
     """Compress places of words; ``known`` words have places from before.
 
     A new word has the next free place, so 0 stands for it.
     """
-    own = np.array([known, *places], np.int32)
-    seen = np.maximum.accumulate(np.concatenate([[known - 1], own[1:]]))[:-1]
+    own = np.empty(len(places) + 1, np.int32)
+    own[0], own[1:] = known - 1, places
+    seen = np.maximum.accumulate(own)[:-1]
+    own[0] = known
     own[1:] = np.where(own[1:] > seen, 0, own[1:] + 1)
     return pack(own)
 
@@ -160,7 +163,7 @@ def _blocks(batches: Batches, ranks: dict[str, int], buckets: int) -> Batches:
     })
     block = TaskContext.get().partitionId() << 32
     place: defaultdict[str, int] = defaultdict()
-    ids, sizes, places, filled, known = [], [], [], 0, 0
+    ids, sizes, places, filled, known = [], [], array("i"), 0, 0
 
     def rows(*values: dict[str, object]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"block": block, **own} for own in values], schema)
@@ -185,7 +188,7 @@ def _blocks(batches: Batches, ranks: dict[str, int], buckets: int) -> Batches:
             if len(places) + len(ids) >= PART_WORDS:
                 yield part()
                 filled += len(places) + len(ids)
-                ids, sizes, places, known = [], [], [], len(place)
+                ids, sizes, places, known = [], [], array("i"), len(place)
             if filled >= BLOCK_WORDS:
                 if place:
                     yield words()
@@ -209,11 +212,12 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
     A candidate is one number, in order: its rank (24 bits), start (32) and length (8).
     """
     no_piece = (1 << 23) - 1
-    pieces = words.sparkSession.createDataFrame(list(enumerate(model.pieces)), "rank bigint, piece string")
+    pieces = small_table(words.sparkSession, list(enumerate(model.pieces)), "rank bigint, piece string")
     # Joining by a number costs under a third of joining by a string; the texts are compared after.
     pieces = pieces.withColumn("hash", F.xxhash64("piece"))
     spans = (
-        words.withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
+        words.withColumn("number", F.monotonically_increasing_id())
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.char_length("word"))))
         .withColumn("len", F.explode(F.sequence(F.lit(1), F.least(F.lit(model.longest), F.char_length("word") - F.col("start") + 1))))
         .withColumn("span", F.expr("substring(word, start, len)"))
         .withColumn("hash", F.xxhash64("span"))
@@ -223,11 +227,12 @@ def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
         spans.join(F.broadcast(pieces), "hash", "left")
         .where("piece = span or len = 1")
         .select(
-            "bucket", "word", F.expr("if(start = 1 and len = 1, uses, null)").alias("uses"),  # once is enough
+            "bucket", "number", F.expr("if(start = 1 and len = 1, struct(word, uses), null)").alias("own"),  # once is enough
             F.expr(f"shiftleft(if(piece = span, rank, {no_piece}L), 40) + shiftleft(cast(start as bigint), 8) + len").alias("edge"),
         )
-        .groupBy("word", "bucket")
-        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("uses", ignorenulls=True).alias("uses"))
+        .groupBy("bucket", "number")
+        .agg(F.sort_array(F.collect_list("edge")).alias("edges"), F.first("own", ignorenulls=True).alias("own"))
+        .select("bucket", "own.*", "edges")
     )
     start, length, rank = "cast(shiftright(e, 8) & 4294967295 as int)", "cast(e & 255 as int)", "cast(shiftright(e, 40) as int)"
     inner = f"substring(X'{'00' * model.longest}', 1, {length} - 1)"
